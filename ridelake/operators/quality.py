@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,14 +50,20 @@ def failing_relationships(child: DataFrame, column: str, parent: DataFrame, fiel
 
 @dataclass(frozen=True)
 class Check:
+    """One declared check. Row checks also carry their failing condition and table,
+    so that all row checks of a table are counted in a single pass over it."""
+
     model: str
     column: str
     test: str
     failing: DataFrame
+    condition: Column | None = None
+    source: DataFrame | None = None
 
 
 def not_null(model: str, df: DataFrame, column: str) -> Check:
-    return Check(model, column, "not_null", failing_not_null(df, column))
+    return Check(model, column, "not_null", failing_not_null(df, column),
+                 F.col(column).isNull(), df)
 
 
 def unique(model: str, df: DataFrame, column: str) -> Check:
@@ -69,23 +75,49 @@ def unique_combination(model: str, df: DataFrame, columns: Sequence[str]) -> Che
 
 
 def accepted_values(model: str, df: DataFrame, column: str, values: Sequence) -> Check:
-    return Check(model, column, "accepted_values", failing_accepted_values(df, column, values))
+    return Check(model, column, "accepted_values", failing_accepted_values(df, column, values),
+                 ~F.col(column).isin(list(values)), df)
 
 
 def relationships(model: str, child: DataFrame, column: str, parent: DataFrame, field: str) -> Check:
     return Check(model, column, "relationships", failing_relationships(child, column, parent, field))
 
 
+def _labelled(check: Check, count: Column) -> Column:
+    return F.struct(F.lit(check.model).alias("model"), F.lit(check.column).alias("column"),
+                    F.lit(check.test).alias("test"), count.cast("bigint").alias("failing_rows"))
+
+
 def check_report(checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its failing-row count, computed in a single job."""
-    parts = [c.failing.agg(F.count(F.lit(1)).alias("failing_rows"))
-             .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column"),
-                     F.lit(c.test).alias("test"), "failing_rows")
-             for c in checks]
+    """One row per check with its failing-row count, in check order.
+
+    Row checks on the same table share one aggregate (one scan, ``count_if`` per
+    check); keyed checks (unique, relationships) each aggregate their own plan.
+    """
+    parts = []
+    by_source: dict[int, list[tuple[int, Check]]] = {}
+    for i, c in enumerate(checks):
+        if c.condition is not None and c.source is not None:
+            by_source.setdefault(id(c.source), []).append((i, c))
+        else:
+            counted = c.failing.agg(F.count(F.lit(1)).alias("_n"))
+            parts.append(counted.select(F.inline(F.array(
+                F.struct(F.lit(i).alias("_order"), _labelled(c, F.col("_n")).alias("r"))))))
+    for group in by_source.values():
+        source = group[0][1].source
+        counted = source.agg(*[F.count_if(c.condition).alias(f"_n{i}") for i, c in group])
+        parts.append(counted.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_order"), _labelled(c, F.col(f"_n{i}")).alias("r"))
+            for i, c in group]))))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report
+    return report.orderBy("_order").select("r.*")
+
+
+def failures(report_rows) -> list:
+    """Collected report rows whose check failed."""
+    return [r for r in report_rows if r["failing_rows"]]
 
 
 def contract_mismatches(df: DataFrame, contract: StructType) -> list[str]:

@@ -363,7 +363,7 @@ def model_sql(name: str, final: str | None = None) -> str:
         ctes.append(f"{model} AS ({body})")
         if model == name:
             break
-    return "WITH " + ",\n".join(ctes) + "\n" + (final or f"SELECT * FROM {name}")
+    return "WITH " + ",\n".join(ctes) + "\n" + (f"SELECT * FROM {name}" if final is None else final)
 
 
 TRIPS_UNIONED_SQL = model_sql("trips_unioned")
