@@ -47,8 +47,15 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``updates`` replace target rows with the same key; the rest are inserted."""
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
+    """Rows of ``updates`` replace target rows with the same key; the rest are inserted.
+
+    Keys compare NULL-safely, so a NULL key part is a value of its own.
+    """
+    incoming = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+    kept = target.join(incoming, same, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 
