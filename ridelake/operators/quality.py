@@ -121,17 +121,19 @@ def failures(report_rows) -> list:
 
 
 def contract_mismatches(df: DataFrame, contract: StructType) -> list[str]:
-    """Names of contract columns missing, mistyped or out of place, plus extra columns."""
-    problems = []
-    actual = [(f.name, f.dataType) for f in df.schema.fields]
-    for i, field in enumerate(contract.fields):
-        if i >= len(actual) or actual[i][0] != field.name or actual[i][1] != field.dataType:
-            problems.append(field.name)
-    expected = {f.name for f in contract.fields}
-    problems.extend(name for name, _ in actual if name not in expected)
+    """Contract columns that are missing or typed differently, then columns the contract lacks."""
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    problems = [f.name for f in contract.fields if actual.get(f.name) != f.dataType]
+    declared = set(contract.fieldNames())
+    problems.extend(name for name in df.columns if name not in declared)
     return problems
 
 
+def meets_contract(df: DataFrame, contract: StructType) -> bool:
+    """Same names, types and order as the contract."""
+    return not contract_mismatches(df, contract) and df.columns == contract.fieldNames()
+
+
 def enforce_contract(df: DataFrame, contract: StructType) -> DataFrame:
     """Return ``df`` unchanged if it matches the contract exactly, else raise.
 
@@ -140,4 +142,6 @@ def enforce_contract(df: DataFrame, contract: StructType) -> DataFrame:
     problems = contract_mismatches(df, contract)
     if problems:
         raise ContractViolation(f"columns differ from the contract: {', '.join(problems)}")
+    if df.columns != contract.fieldNames():
+        raise ContractViolation("columns are not in the contract's order")
     return df
