@@ -24,12 +24,29 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     Lookups promise unique keys; this keeps a join with them from multiplying
     fact rows when a copy of the lookup repeats a key.
     """
+    return _one_row_per_key(df.filter(F.col(key).isNotNull()), key)
+
+
+def _one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     others = [c for c in df.columns if c != key]
     if not others:
-        return df.filter(F.col(key).isNotNull()).distinct()
+        return df.distinct()
     packed = F.min(F.struct(*[F.col(c) for c in others])).alias("_row")
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(packed)
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+    return df.groupBy(key).agg(packed).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def lookup(df: DataFrame, key: str, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """A lookup table ready to join: one row per key, broadcast when its size is proven small.
+
+    The row count is checked first. A lookup within the bound is reduced to one
+    row per key inside a single partition (no shuffle) and broadcast; a larger
+    one is reduced with a shuffled aggregate and joined by whatever join the
+    planner picks.
+    """
+    keyed = df.filter(F.col(key).isNotNull())
+    if keyed.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(_one_row_per_key(keyed.coalesce(1), key))
+    return _one_row_per_key(keyed, key)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -17,13 +17,7 @@ from ridelake.functions.keys import surrogate_key
 from ridelake.functions.labels import vendor_name
 from ridelake.functions.time import minutes_between, month_start_date
 from ridelake.operators.quality import enforce_contract
-from ridelake.operators.relational import (
-    bounded_broadcast,
-    keep_first,
-    nulls_last_order,
-    one_row_per_key,
-    union_with_defaults,
-)
+from ridelake.operators.relational import keep_first, lookup, nulls_last_order, union_with_defaults
 from ridelake.session import configure
 from ridelake.sources.schema import columns
 from ridelake.sources.tables import read_table
@@ -52,18 +46,23 @@ FCT_TRIPS_CONTRACT = columns(
 )
 
 
-def _pickup_range(df: DataFrame, column: str, pickup_from=None, pickup_to=None) -> DataFrame:
-    """Optional half-open development sample on the raw pickup column."""
+def _pickup_range(df: DataFrame, column: str, pickup_from=None, pickup_to=None,
+                  pickup_after=None) -> DataFrame:
+    """Optional pickup bounds on the raw column, so the scan skips row groups outside them:
+    a half-open development sample ``[pickup_from, pickup_to)`` and a strict lower
+    bound ``pickup_after`` for incremental loads."""
     if pickup_from is not None:
         df = df.filter(F.col(column) >= F.lit(pickup_from).cast("timestamp_ntz"))
     if pickup_to is not None:
         df = df.filter(F.col(column) < F.lit(pickup_to).cast("timestamp_ntz"))
+    if pickup_after is not None:
+        df = df.filter(F.col(column) > F.lit(pickup_after).cast("timestamp_ntz"))
     return df
 
 
-def stg_green(raw: DataFrame, pickup_from=None, pickup_to=None) -> DataFrame:
+def stg_green(raw: DataFrame, pickup_from=None, pickup_to=None, pickup_after=None) -> DataFrame:
     """Staged green trips; rate code, trip type and payment type are safe casts."""
-    raw = _pickup_range(raw, "lpep_pickup_datetime", pickup_from, pickup_to)
+    raw = _pickup_range(raw, "lpep_pickup_datetime", pickup_from, pickup_to, pickup_after)
     return raw.filter(F.col("VendorID").isNotNull()).select(
         F.col("VendorID").cast("int").alias("vendor_id"),
         safe_int("RatecodeID").alias("rate_code_id"),
@@ -80,9 +79,9 @@ def stg_green(raw: DataFrame, pickup_from=None, pickup_to=None) -> DataFrame:
     )
 
 
-def stg_yellow(raw: DataFrame, pickup_from=None, pickup_to=None) -> DataFrame:
+def stg_yellow(raw: DataFrame, pickup_from=None, pickup_to=None, pickup_after=None) -> DataFrame:
     """Staged yellow trips; every cast is strict."""
-    raw = _pickup_range(raw, "tpep_pickup_datetime", pickup_from, pickup_to)
+    raw = _pickup_range(raw, "tpep_pickup_datetime", pickup_from, pickup_to, pickup_after)
     money = [c for c in MONEY_COLUMNS if c != "ehail_fee"]
     return raw.filter(F.col("VendorID").isNotNull()).select(
         F.col("VendorID").cast("int").alias("vendor_id"),
@@ -123,22 +122,22 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
 
 def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """Trip id, payment description, then one row per trip key (earliest dropoff wins)."""
-    payments = bounded_broadcast(one_row_per_key(
-        payment_types.select(F.col("payment_type").cast("int").alias("_code"),
-                             F.col("description")), "_code"))
-    with_id = unioned.select(
-        surrogate_key(*TRIP_KEY).alias("trip_id"),
-        *[c for c in UNIONED_COLUMNS if c != "payment_type"],
-        F.coalesce(F.col("payment_type"), F.lit(0)).alias("payment_type"),
-    )
-    described = (with_id.join(payments, with_id["payment_type"] == payments["_code"], "left")
-                 .select(*with_id.columns,
+    """Payment description, one row per trip key (earliest dropoff wins), then the trip id.
+
+    The id is a function of the key alone, so it is computed after the dedup, on
+    the reduce side, once per kept row.
+    """
+    payments = lookup(payment_types.select(F.col("payment_type").cast("int").alias("_code"),
+                                           F.col("description")), "_code")
+    coded = unioned.select(*[c for c in UNIONED_COLUMNS if c != "payment_type"],
+                           F.coalesce(F.col("payment_type"), F.lit(0)).alias("payment_type"))
+    described = (coded.join(payments, coded["payment_type"] == payments["_code"], "left")
+                 .select(*coded.columns,
                          F.coalesce(F.col("description"), F.lit("Unknown"))
                          .alias("payment_type_description")))
     tie_break = [c for c in described.columns if c not in TRIP_KEY and c != "dropoff_datetime"]
-    return keep_first(described, TRIP_KEY,
-                      nulls_last_order(["dropoff_datetime", *tie_break]))
+    kept = keep_first(described, TRIP_KEY, nulls_last_order(["dropoff_datetime", *tie_break]))
+    return kept.select(surrogate_key(*TRIP_KEY).alias("trip_id"), *described.columns)
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -148,12 +147,11 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 
 def fct_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """The 27-column trip fact: clean trips with both zones, boroughs and minutes."""
-    lookup = bounded_broadcast(one_row_per_key(
-        zones.select(F.col("location_id").cast("bigint").alias("location_id"), "borough", "zone"),
-        "location_id"))
-    pu = lookup.select(F.col("location_id").alias("_pu_id"),
+    zone_rows = lookup(zones.select(F.col("location_id").cast("bigint").alias("location_id"),
+                                    "borough", "zone"), "location_id")
+    pu = zone_rows.select(F.col("location_id").alias("_pu_id"),
                        F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
-    do = lookup.select(F.col("location_id").alias("_do_id"),
+    do = zone_rows.select(F.col("location_id").alias("_do_id"),
                        F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone"))
     joined = (clean.join(pu, clean["pickup_location_id"] == pu["_pu_id"], "left")
               .join(do, clean["dropoff_location_id"] == do["_do_id"], "left"))
@@ -203,16 +201,21 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 # Jobs over a data folder
 # ---------------------------------------------------------------------------
 
-def _clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    green = stg_green(read_table(spark, data_dir, "green_trips"))
-    yellow = stg_yellow(read_table(spark, data_dir, "yellow_trips"))
+def _clean_trips(spark: SparkSession, data_dir: str, pickup_after=None) -> DataFrame:
+    green = stg_green(read_table(spark, data_dir, "green_trips"), pickup_after=pickup_after)
+    yellow = stg_yellow(read_table(spark, data_dir, "yellow_trips"), pickup_after=pickup_after)
     return trips_clean(trips_unioned(green, yellow), read_table(spark, data_dir, "payment_types"))
 
 
-def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact over every raw green and yellow row, checked against its contract."""
+def build_fact(spark: SparkSession, data_dir: str, pickup_after=None) -> DataFrame:
+    """The trip fact over the raw green and yellow rows, checked against its contract.
+
+    With ``pickup_after`` only raw rows picked up strictly later are read. The
+    pickup time is part of the trip key, so this yields exactly the fact rows
+    with a later pickup, without building the rest of the fact.
+    """
     configure(spark)
-    fact = fct_trips(_clean_trips(spark, data_dir), read_table(spark, data_dir, "taxi_zones"))
+    fact = fct_trips(_clean_trips(spark, data_dir, pickup_after), read_table(spark, data_dir, "taxi_zones"))
     return enforce_contract(fact, FCT_TRIPS_CONTRACT)
 
 

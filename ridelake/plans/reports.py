@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.labels import base_label
 from ridelake.functions.time import hours_between
-from ridelake.operators.relational import bounded_broadcast, one_row_per_key
+from ridelake.operators.relational import lookup
 from ridelake.session import configure
 from ridelake.sources.tables import read_table
 
@@ -38,10 +38,9 @@ def in_range(column: str, start: str, end: str):
 
 
 def zone_names(zones: DataFrame) -> DataFrame:
-    """One (location_id, zone) row per zone id, marked for broadcast."""
-    return bounded_broadcast(one_row_per_key(
-        zones.select(F.col("location_id").cast("bigint").alias("location_id"), "zone"),
-        "location_id"))
+    """One (location_id, zone) row per zone id, broadcast when proven small."""
+    return lookup(zones.select(F.col("location_id").cast("bigint").alias("location_id"), "zone"),
+                  "location_id")
 
 
 def short_trip_count(green: DataFrame, month: str = "2024-11", max_miles: float = 1.0) -> DataFrame:
