@@ -23,11 +23,30 @@ def base_label(col: Column | str) -> Column:
     The text after the first character is read as a whole number n. The prefix is
     ``s/`` when n is divisible by 7, else ``a/`` when divisible by 3, else ``e/``;
     then n in lower-case hexadecimal, zero-padded to at least three digits.
-    Empty, missing or non-numeric remainders give NULL.
+    Empty, missing or non-numeric remainders give NULL, as do numbers of more than
+    18 significant digits.
     """
     c = F.col(col) if isinstance(col, str) else col
     rest = F.substring(c, 2, 1 << 20)
-    digits_only = rest.rlike(r"^[0-9]+$")
-    n = F.when(digits_only, rest.try_cast("long"))
+    digits = F.regexp_replace(rest, r"^0+(?=[0-9])", "")
+    # Up to 18 significant digits always fit a long, so the cast cannot overflow;
+    # larger numbers have no label.
+    n = F.when(rest.rlike(r"^[0-9]+$") & digits.rlike(r"^[0-9]{1,18}$"), digits.cast("long"))
     prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
     return F.when(n.isNotNull(), F.concat(prefix, F.lower(F.format_string("%03x", n))))
+
+
+def base_label_python(base: str | None) -> str | None:
+    """The same rule as ``base_label``, in plain Python, for use as a user-defined function."""
+    if base is None or len(base) < 2 or not base[1:].isascii() or not base[1:].isdigit():
+        return None
+    if len(base[1:].lstrip("0") or "0") > 18:
+        return None
+    n = int(base[1:])
+    prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
+    return f"{prefix}{n:03x}"
+
+
+def python_udf(fn, return_type: str = "string"):
+    """Wrap a user's Python function as an Arrow-batched UDF (the slow path: Python per value)."""
+    return F.udf(fn, return_type, useArrow=True)
