@@ -119,6 +119,15 @@ def trips_partitioned_clustered_job(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.parquet(path).select("dropoff_date", *yellow.columns)
 
 
+def partitioned_clustered_table(source: DataFrame, table: str) -> DataFrame:
+    """A managed copy partitioned by dropoff date and sorted by vendor within each date."""
+    dated = with_date(source, "tpep_dropoff_datetime", "dropoff_date")
+    (dated.hint("rebalance", "dropoff_date")
+     .sortWithinPartitions("dropoff_date", F.col("VendorID").asc_nulls_first())
+     .write.format("parquet").partitionBy("dropoff_date").saveAsTable(table))
+    return source.sparkSession.table(table)
+
+
 def warehouse_tables(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
     """External, managed and date-partitioned vendor-clustered tables over yellow trips."""
     configure(spark)
@@ -126,12 +135,8 @@ def warehouse_tables(spark: SparkSession, data_dir: str) -> tuple[str, dict[str,
     ns = run_namespace(spark, "warehouse", folder)
     external = register_external(spark, f"{ns}.yellow_external", table_path(data_dir, "yellow_trips"))
     managed = store_table(external, f"{ns}.yellow_managed")
-    dated = with_date(external, "tpep_dropoff_datetime", "dropoff_date")
-    (dated.hint("rebalance", "dropoff_date")
-     .sortWithinPartitions("dropoff_date", F.col("VendorID").asc_nulls_first())
-     .write.format("parquet").partitionBy("dropoff_date").saveAsTable(f"{ns}.yellow_partitioned"))
-    return ns, {"external": external, "managed": managed,
-                "partitioned": spark.table(f"{ns}.yellow_partitioned")}
+    partitioned = partitioned_clustered_table(external, f"{ns}.yellow_partitioned")
+    return ns, {"external": external, "managed": managed, "partitioned": partitioned}
 
 
 def warehouse_tables_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +153,9 @@ def warehouse_tables_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendors_in_date_range_job(spark: SparkSession, data_dir: str, first: str = "2024-03-01",
                               last: str = "2024-03-15") -> DataFrame:
     """Distinct vendors dropped off in a date range, read from the partitioned table."""
-    ns, tables = warehouse_tables(spark, data_dir)
-    part = tables["partitioned"]
+    configure(spark)
+    ns = run_namespace(spark, "warehouse", run_dir(spark, "warehouse"))
+    part = partitioned_clustered_table(read_table(spark, data_dir, "yellow_trips"), f"{ns}.yellow_partitioned")
     in_range = F.col("dropoff_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     return part.filter(in_range).select("VendorID").distinct()
 

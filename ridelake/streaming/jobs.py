@@ -25,7 +25,13 @@ from ridelake.sources.messages import (
 )
 from ridelake.sources.tables import read_table
 from ridelake.streaming.sinks import KeyedParquetSink, run_to_end
-from ridelake.streaming.windows import session_counts, trip_events, watermarked, window_counts
+from ridelake.streaming.windows import (
+    chunked_session_counts,
+    session_counts,
+    trip_events,
+    watermarked,
+    window_counts,
+)
 
 
 @dataclass(frozen=True)
@@ -210,7 +216,7 @@ def busiest_zone_windows(events: DataFrame, k: int = 3) -> DataFrame:
 
 
 def longest_session(events: DataFrame) -> DataFrame:
-    sessions = session_counts(events, "5 minutes")
+    sessions = chunked_session_counts(events, "5 minutes")
     return (sessions.orderBy(F.col("num_trips").desc(), F.col("session_start").asc(), F.col("PULocationID").asc())
             .limit(1).select("PULocationID", "session_start", "session_end", "num_trips"))
 

@@ -6,7 +6,7 @@ window once it has closed (append mode).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WATERMARK_DELAY = "5 seconds"
@@ -61,3 +61,35 @@ def session_counts(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
            .agg(F.count(F.lit(1)).alias("num_trips")))
     return agg.select(_wall(F.col("s.start")).alias("session_start"), _wall(F.col("s.end")).alias("session_end"),
                       "PULocationID", "num_trips")
+
+
+def chunked_session_counts(events: DataFrame, gap: str = "5 minutes", chunk: str = "1 hour") -> DataFrame:
+    """``session_counts`` for batch data, without gathering a zone's events in one task.
+
+    Sessions are first formed within each (zone, time chunk), in parallel across
+    chunks. Only the first and last session of a chunk can continue into a
+    neighbouring chunk, so just those (at most two per zone and chunk, however
+    many events there are) are ordered per zone and merged where a session
+    starts no later than the previous one ends. Interior sessions are final.
+    """
+    zoned = events.filter(F.col("PULocationID").isNotNull()).withColumn(
+        "_chunk", F.window("event_time", chunk).start)
+    pieces = (zoned.groupBy("PULocationID", "_chunk", F.session_window("event_time", gap).alias("s"))
+              .agg(F.count(F.lit(1)).alias("num_trips"))
+              .select("PULocationID", "_chunk", F.col("s.start").alias("_start"),
+                      F.col("s.end").alias("_end"), "num_trips"))
+    edges = pieces.groupBy("PULocationID", "_chunk").agg(F.min("_start").alias("_first"),
+                                                       F.max("_start").alias("_last"))
+    marked = pieces.join(edges, ["PULocationID", "_chunk"]).withColumn(
+        "_edge", (F.col("_start") == F.col("_first")) | (F.col("_start") == F.col("_last")))
+    interior = marked.filter(~F.col("_edge")).select("PULocationID", "_start", "_end", "num_trips")
+    w = Window.partitionBy("PULocationID").orderBy("_start")
+    chained = (marked.filter(F.col("_edge"))
+               .withColumn("_new", F.coalesce(F.col("_start") > F.lag("_end").over(w), F.lit(True)).cast("int"))
+               .withColumn("_group", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    merged = chained.groupBy("PULocationID", "_group").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"),
+        F.sum("num_trips").cast("bigint").alias("num_trips")).drop("_group")
+    out = interior.unionByName(merged)
+    return out.select(_wall(F.col("_start")).alias("session_start"), _wall(F.col("_end")).alias("session_end"),
+                      "PULocationID", "num_trips")

@@ -86,3 +86,26 @@ def test_publish_round_trip(spark, sf001):
     # NULL fields are sent as explicit null, never omitted.
     import json
     assert all(len(json.loads(r.msg_value)) == 8 for r in out.select("msg_value").collect())
+
+
+def test_chunked_sessions_equal_plain_sessions(spark, sf001):
+    from ridelake.streaming.windows import chunked_session_counts
+    events = trip_events(decode_messages(read_table(spark, sf001, "ride_messages")), "green-trips")
+    assert _rows(chunked_session_counts(events)) == _rows(session_counts(events))
+    assert _rows(chunked_session_counts(events, chunk="10 minutes")) == _rows(session_counts(events))
+
+
+def test_chunked_sessions_chain_across_chunks(spark):
+    import datetime as dt
+
+    from ridelake.streaming.windows import chunked_session_counts
+    # Made-up events: one zone busy every 4 minutes across three hours, so one session
+    # spans several chunks; a second zone with events exactly 5 minutes apart, and one
+    # 5 minutes and 1 second later.
+    base = dt.datetime(2024, 10, 1, 0, 0, 0)
+    rows = [(base + dt.timedelta(minutes=4 * i), 1) for i in range(45)]
+    rows += [(base, 2), (base + dt.timedelta(minutes=5), 2), (base + dt.timedelta(minutes=10, seconds=1), 2)]
+    df = spark.createDataFrame(rows, "t timestamp, PULocationID int").withColumnRenamed("t", "event_time")
+    got = _rows(chunked_session_counts(df, chunk="1 hour"))
+    assert got == _rows(session_counts(df))
+    assert any(r[3] == 45 for r in got)
