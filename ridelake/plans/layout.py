@@ -199,3 +199,13 @@ UNION ALL
 SELECT 'yellow', CAST(year(tpep_pickup_datetime) AS INTEGER), CAST(month(tpep_pickup_datetime) AS INTEGER), CAST(count(*) AS BIGINT)
 FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-01-01' GROUP BY 1, 2, 3
 """
+
+
+def with_range_bucket(df: DataFrame, column: str, width: int, name: str | None = None) -> DataFrame:
+    """Integer-range partition column: ``floor(column / width) * width``."""
+    return df.withColumn(name or f"{column}_bucket", (F.floor(F.col(column) / width) * width).cast("long"))
+
+
+def with_ingestion_date(df: DataFrame, name: str = "ingestion_date") -> DataFrame:
+    """Ingestion-time partition column: the date the load ran."""
+    return df.withColumn(name, F.current_date())

@@ -339,3 +339,52 @@ MONTHLY_TRIP_TOTAL_SQL = _mart_sql("""
 SELECT CAST(sum(total_monthly_trips) AS BIGINT) AS trips FROM monthly_zone_revenue
 WHERE service_type = 'Yellow' AND revenue_month = DATE '2024-11-01'
 """)
+
+
+# ---------------------------------------------------------------------------
+# Monthly volumes
+# ---------------------------------------------------------------------------
+
+def fhv_monthly_trips(staged_fhv: DataFrame) -> DataFrame:
+    """Staged for-hire trips per pickup month."""
+    from ridelake.functions.time import month_start_date
+    return (staged_fhv.groupBy(month_start_date("pickup_datetime").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def service_monthly_volume(raw: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Raw rows per service and pickup month, the size of each monthly extract."""
+    from ridelake.functions.time import month_start_date
+    parts = [df.groupBy(month_start_date(pickup).alias("pickup_month"))
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(service).alias("service"), "pickup_month", "rows")
+             for service, (df, pickup) in raw.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def fhv_monthly_trips_job(spark, data_dir):
+    from ridelake.plans.models import stg_fhv
+    return fhv_monthly_trips(stg_fhv(_read(spark, data_dir, "fhv_trips")))
+
+
+def service_monthly_volume_job(spark, data_dir):
+    raw = {"green": (_read(spark, data_dir, "green_trips"), "lpep_pickup_datetime"),
+           "yellow": (_read(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime"),
+           "fhv": (_read(spark, data_dir, "fhv_trips"), "pickup_datetime"),
+           "hvfhv": (_read(spark, data_dir, "hvfhv_trips"), "pickup_datetime")}
+    return service_monthly_volume(raw)
+
+
+FHV_MONTHLY_TRIPS_SQL = """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, CAST(count(*) AS BIGINT) AS trips
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1
+"""
+
+SERVICE_MONTHLY_VOLUME_SQL = """
+SELECT 'green' AS service, CAST(date_trunc('month', lpep_pickup_datetime) AS DATE) AS pickup_month, CAST(count(*) AS BIGINT) AS rows FROM green_trips GROUP BY 2
+UNION ALL SELECT 'yellow', CAST(date_trunc('month', tpep_pickup_datetime) AS DATE), CAST(count(*) AS BIGINT) FROM yellow_trips GROUP BY 2
+UNION ALL SELECT 'fhv', CAST(date_trunc('month', pickup_datetime) AS DATE), CAST(count(*) AS BIGINT) FROM fhv_trips GROUP BY 2
+UNION ALL SELECT 'hvfhv', CAST(date_trunc('month', pickup_datetime) AS DATE), CAST(count(*) AS BIGINT) FROM hvfhv_trips GROUP BY 2
+"""

@@ -19,6 +19,8 @@ CASES = [
     ("yellow_count_variants", r.yellow_count_variants_job, r.YELLOW_COUNT_VARIANTS_SQL, False),
     ("hvfhv_license_day_count", r.hvfhv_license_day_count_job, r.HVFHV_LICENSE_DAY_COUNT_SQL, False),
     ("dispatch_base_labels", r.dispatch_base_labels_job, r.DISPATCH_BASE_LABELS_SQL, False),
+    ("fhv_monthly_trips", r.fhv_monthly_trips_job, r.FHV_MONTHLY_TRIPS_SQL, False),
+    ("service_monthly_volume", r.service_monthly_volume_job, r.SERVICE_MONTHLY_VOLUME_SQL, False),
 ]
 
 
