@@ -29,12 +29,21 @@ def with_date(df: DataFrame, source: str, name: str) -> DataFrame:
     return df.withColumn(name, F.to_date(source))
 
 
-def write_by_date(df: DataFrame, path: str, date_col: str, cluster_by: Sequence[str] = ()) -> None:
-    """One folder per date; within each, rows sorted by ``cluster_by`` (NULL first)."""
+def write_by_date(df: DataFrame, path: str, date_col: str, cluster_by: Sequence[str] = (),
+                  table: str | None = None) -> None:
+    """One folder per date; within each, rows sorted by ``cluster_by`` (NULL first).
+
+    With ``table`` the folder is also a catalog table whose partitions the catalog
+    tracks, so a date filter lists only the matching folders instead of all of them.
+    """
     out = df.hint("rebalance", date_col)
     if cluster_by:
         out = out.sortWithinPartitions(date_col, *[F.col(c).asc_nulls_first() for c in cluster_by])
-    out.write.mode("errorifexists").partitionBy(date_col).parquet(path)
+    writer = out.write.mode("errorifexists").partitionBy(date_col)
+    if table:
+        writer.format("parquet").option("path", path).saveAsTable(table)
+    else:
+        writer.parquet(path)
 
 
 def read_date_range(spark: SparkSession, path: str, date_col: str, first: str, last: str) -> DataFrame:
@@ -103,11 +112,13 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, tuple[DataFrame, str]
 def trips_partitioned_by_day_job(spark: SparkSession, data_dir: str, first: str = "2024-06-01",
                                  last: str = "2024-06-30") -> DataFrame:
     configure(spark)
-    path = f"{run_dir(spark, 'yellow_by_day')}/yellow_by_pickup_date"
+    folder = run_dir(spark, "yellow_by_day")
+    table = f"{run_namespace(spark, 'by_day', folder)}.yellow_by_pickup_date"
     yellow = read_table(spark, data_dir, "yellow_trips")
-    write_by_date(with_date(yellow, "tpep_pickup_datetime", "pickup_date"), path, "pickup_date")
-    df = read_date_range(spark, path, "pickup_date", first, last)
-    return df.select("pickup_date", *yellow.columns)
+    write_by_date(with_date(yellow, "tpep_pickup_datetime", "pickup_date"), f"{folder}/yellow_by_pickup_date",
+                  "pickup_date", table=table)
+    in_range = F.col("pickup_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return spark.table(table).filter(in_range).select("pickup_date", *yellow.columns)
 
 
 def trips_partitioned_clustered_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,11 @@ def test_backfill_leaves_other_months(spark, sf001, scratch_dir):
     assert before == after and before
     months = {r.month for r in spark.read.parquet(target).select("month").distinct().collect()}
     assert months == {1, 2, 3}
+
+
+def test_catalog_table_lists_only_matching_dates(spark, sf001):
+    out = layout.trips_partitioned_by_day_job(spark, sf001)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    files = {r[0] for r in out.select(F.col("_metadata.file_path")).distinct().collect()}
+    assert files and all("pickup_date=2024-06-" in f for f in files)
