@@ -182,3 +182,14 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
     hit = F.coalesce(predicate, F.lit(False))
     return df.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments
                        else F.col(c) for c in df.columns])
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table",
+                partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Publish a query under ``name``: as a session view (recomputed on read) or a stored table."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table":
+        raise ValueError("kind is 'view' or 'table'")
+    return store_table(df, name, partition_by)

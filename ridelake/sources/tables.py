@@ -78,3 +78,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_catalog_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
+    """A table by name, optionally inside ``namespace``."""
+    return spark.read.table(f"`{namespace}`.`{name}`" if namespace else name)
