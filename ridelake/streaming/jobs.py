@@ -347,7 +347,7 @@ s AS (SELECT *, sum(starts) OVER (PARTITION BY PULocationID ORDER BY event_time
 SELECT PULocationID, min(event_time) AS session_start, max(event_time) + INTERVAL '5 minutes' AS session_end,
        CAST(count(*) AS BIGINT) AS num_trips
 FROM s GROUP BY PULocationID, sid ORDER BY num_trips DESC, session_start ASC, PULocationID ASC LIMIT 1
-""").replace("FROM decoded WHERE status = 'ok' AND topic = 'green-trips')\n,", "FROM decoded WHERE status = 'ok' AND topic = 'green-trips'),")
+""")
 
 BEST_TIP_HOUR_SQL = _over_events("green-trips", """
 SELECT time_bucket(INTERVAL '1 hour', event_time) AS window_start,
@@ -377,3 +377,54 @@ SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_dateti
        PULocationID, DOLocationID, CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, tip_amount, total_amount
 FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMP '2024-10-01' AND lpep_pickup_datetime < TIMESTAMP '2024-11-01'
 """
+
+
+# A single micro-batch over the captured topic counts every event; the windows
+# emitted are those that end no later than the final watermark (latest event
+# time minus 5 seconds).
+
+def _closed(topic: str, final: str) -> str:
+    return _over_events(topic, ", wm AS (SELECT max(event_time) - INTERVAL '5 seconds' AS w FROM events)\n" + final)
+
+
+RIDE_STREAM_WINDOW_REVENUE_SQL = _closed("rides", """
+SELECT time_bucket(INTERVAL '5 minutes', event_time) AS window_start, PULocationID, CAST(count(*) AS BIGINT) AS num_trips,
+       sum(total_amount) AS total_revenue
+FROM events GROUP BY 1, 2 HAVING time_bucket(INTERVAL '5 minutes', event_time) + INTERVAL '5 minutes' <= (SELECT w FROM wm)
+""")
+
+RIDE_STREAM_HOURLY_REVENUE_SQL = _closed("rides", """
+SELECT time_bucket(INTERVAL '1 hour', event_time) AS window_start, PULocationID, CAST(count(*) AS BIGINT) AS num_trips,
+       sum(total_amount) AS total_revenue
+FROM events GROUP BY 1, 2 HAVING time_bucket(INTERVAL '1 hour', event_time) + INTERVAL '1 hour' <= (SELECT w FROM wm)
+""")
+
+GREEN_STREAM_ZONE_WINDOWS_SQL = _closed("green-trips", """
+SELECT time_bucket(INTERVAL '5 minutes', event_time) AS window_start, PULocationID, CAST(count(*) AS BIGINT) AS num_trips
+FROM events GROUP BY 1, 2 HAVING time_bucket(INTERVAL '5 minutes', event_time) + INTERVAL '5 minutes' <= (SELECT w FROM wm)
+""")
+
+GREEN_STREAM_HOURLY_TIPS_SQL = _closed("green-trips", """
+SELECT time_bucket(INTERVAL '1 hour', event_time) AS window_start,
+       time_bucket(INTERVAL '1 hour', event_time) + INTERVAL '1 hour' AS window_end,
+       CAST(count(*) AS BIGINT) AS num_trips, sum(tip_amount) AS total_tips, sum(total_amount) AS total_revenue
+FROM events GROUP BY 1, 2 HAVING time_bucket(INTERVAL '1 hour', event_time) + INTERVAL '1 hour' <= (SELECT w FROM wm)
+""")
+
+STREAM_SLIDING_COUNT_SQL = _closed("rides", """
+, starts AS (SELECT time_bucket(INTERVAL '1 minute', event_time) - k * INTERVAL '1 minute' AS s
+             FROM events, range(0, 5) r(k))
+SELECT s AS window_start, s + INTERVAL '5 minutes' AS window_end, CAST(count(*) AS BIGINT) AS num_trips
+FROM starts GROUP BY 1, 2 HAVING s + INTERVAL '5 minutes' <= (SELECT w FROM wm)
+""")
+
+GREEN_STREAM_SESSIONS_SQL = _closed("green-trips", """
+, gaps AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY PULocationID ORDER BY event_time)
+                          <= INTERVAL '5 minutes' THEN 0 ELSE 1 END AS starts FROM events WHERE PULocationID IS NOT NULL),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY PULocationID ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM gaps),
+sessions AS (SELECT min(event_time) AS session_start, max(event_time) + INTERVAL '5 minutes' AS session_end,
+                    PULocationID, CAST(count(*) AS BIGINT) AS num_trips FROM s GROUP BY PULocationID, sid)
+SELECT * FROM sessions WHERE session_end <= (SELECT w FROM wm)
+""")
+
+STREAM_UPSERT_REPLAY_SQL = RIDE_STREAM_WINDOW_REVENUE_SQL

@@ -15,6 +15,13 @@ CASES = [
     ("ride_stream_pass_through", j.ride_stream_pass_through_job, j.RIDE_STREAM_PASS_THROUGH_SQL, False),
     ("green_stream_to_table", j.green_stream_to_table_job, j.GREEN_STREAM_TO_TABLE_SQL, False),
     ("green_stream_long_trip_count", j.green_stream_long_trip_count_job, j.GREEN_STREAM_LONG_TRIP_COUNT_SQL, False),
+    ("ride_stream_window_revenue", j.ride_stream_window_revenue_job, j.RIDE_STREAM_WINDOW_REVENUE_SQL, False),
+    ("ride_stream_hourly_revenue", j.ride_stream_hourly_revenue_job, j.RIDE_STREAM_HOURLY_REVENUE_SQL, False),
+    ("green_stream_zone_windows", j.green_stream_zone_windows_job, j.GREEN_STREAM_ZONE_WINDOWS_SQL, False),
+    ("green_stream_hourly_tips", j.green_stream_hourly_tips_job, j.GREEN_STREAM_HOURLY_TIPS_SQL, False),
+    ("stream_sliding_count", j.stream_sliding_count_job, j.STREAM_SLIDING_COUNT_SQL, False),
+    ("green_stream_sessions", j.green_stream_sessions_job, j.GREEN_STREAM_SESSIONS_SQL, False),
+    ("stream_upsert_replay", j.stream_upsert_replay_job, j.STREAM_UPSERT_REPLAY_SQL, False),
 ]
 
 
