@@ -108,14 +108,38 @@ def run_window_revenue(spark: SparkSession, source: TopicSource, target: StreamT
 
 
 def late_drop_summary(query) -> dict:
-    """Rows read, and rows a watermark dropped because their window had closed, over a run."""
-    rows_in = dropped = batches = 0
+    """Micro-batches run, rows read and the final watermark of a run, from its progress reports."""
+    import datetime as dt
+    rows_in = batches = 0
+    watermark = None
     for progress in query.recentProgress:
         batches += 1
         rows_in += progress.get("numInputRows", 0) or 0
-        for op in progress.get("stateOperators", []) or []:
-            dropped += op.get("numRowsDroppedByWatermark", 0) or 0
-    return {"batches": batches, "input_rows": rows_in, "late_rows_dropped": dropped}
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            watermark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
+    return {"batches": batches, "input_rows": rows_in, "watermark": watermark}
+
+
+def dropped_late_events(events: DataFrame, sink: DataFrame, size: str, watermark) -> DataFrame:
+    """Events a windowed run dropped as late, counted exactly.
+
+    Every event ends up in an emitted window, in a window still open at the final
+    watermark, or dropped; so the dropped ones are all events minus the counted
+    minus the still open. ``events`` are all events of the run's input.
+    """
+    ends = F.window("event_time", size).end.cast("timestamp_ntz")
+    mark = F.lit(watermark).cast("timestamp_ntz") if watermark is not None else F.lit(None).cast("timestamp_ntz")
+    pending = events.agg(F.count(F.lit(1)).alias("events"),
+                         F.count_if(mark.isNull() | (ends > mark)).alias("open"))
+    counted = sink.agg(F.coalesce(F.sum("num_trips"), F.lit(0)).cast("bigint").alias("counted"))
+    both = pending.unionByName(counted.select(F.lit(None).cast("bigint").alias("events"),
+                                              F.lit(None).cast("bigint").alias("open"), "counted"),
+                               allowMissingColumns=True)
+    totals = both.agg(F.sum("events").alias("events"), F.sum("open").alias("open"), F.sum("counted").alias("counted"))
+    return totals.select(F.col("events").cast("bigint"), F.col("counted").cast("bigint").alias("events_counted"),
+                         F.col("open").cast("bigint").alias("events_open"),
+                         (F.col("events") - F.col("counted") - F.col("open")).cast("bigint").alias("late_rows_dropped"))
 
 
 # ---------------------------------------------------------------------------

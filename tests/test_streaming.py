@@ -116,3 +116,39 @@ def test_chunked_sessions_chain_across_chunks(spark):
     got = _rows(chunked_session_counts(df, chunk="1 hour"))
     assert got == _rows(session_counts(df))
     assert any(r[3] == 45 for r in got)
+
+
+def test_late_event_counts_while_window_open_and_drops_after(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from ridelake.sources.messages import TopicSource
+    from ridelake.sources.tables import RIDE_MESSAGES
+    # Made-up rides messages in three micro-batches. Late rows are filtered with the
+    # watermark of the batch before, so the 00:01 event in batch 2 still counts,
+    # while the 00:07 event in batch 3 falls in a window closed by then and is dropped.
+    base = dt.datetime(2024, 10, 1)
+
+    def msg(i, minute, second=0, zone=1):
+        ms = int((base + dt.timedelta(minutes=minute, seconds=second) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        value = json.dumps({"PULocationID": zone, "DOLocationID": 2, "trip_distance": 1.0,
+                            "total_amount": 10.0, "tpep_pickup_datetime": ms})
+        return (i, "rides", 0, i, base, None, value)
+
+    batches = [[msg(1, 0, 30), msg(2, 6), msg(3, 11)],
+               [msg(4, 1), msg(5, 12), msg(6, 30)],
+               [msg(7, 7), msg(8, 40)]]
+    topic = f"{scratch_dir}/topic"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RIDE_MESSAGES).coalesce(1).write.parquet(f"{topic}/{i:04d}")
+    source = TopicSource(topic="rides", folder=f"{topic}/*", max_files_per_trigger=1)
+    target = j.StreamTarget(f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+    sink, query = j.run_window_revenue(spark, source, target)
+    counts = {(r.window_start.minute, r.num_trips) for r in sink.collect()}
+    assert counts == {(0, 2), (5, 1), (10, 2), (30, 1)}
+    summary = j.late_drop_summary(query)
+    events = spark.read.schema(RIDE_MESSAGES).parquet(f"{topic}/*")
+    from ridelake.streaming.windows import trip_events
+    report = j.dropped_late_events(trip_events(decode_messages(events), "rides"), sink, "5 minutes",
+                                   summary["watermark"]).collect()[0]
+    assert (report.events, report.events_counted, report.events_open, report.late_rows_dropped) == (8, 6, 1, 1)
