@@ -26,11 +26,17 @@ class KeyedParquetSink:
         self.staging = f"{self.path}_staging"
 
     def upsert(self, batch: DataFrame, epoch_id: int | None = None) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.withColumn("_day", F.to_date(self.time_key))
-        upsert_partitioned(batch.sparkSession, self.path, rows, self.keys, ["_day"],
-                           f"{self.staging}/{epoch_id if epoch_id is not None else 'batch'}-{uuid.uuid4().hex[:8]}")
+        # The batch is read several times below; keep it so the stateful plan behind
+        # it runs once per micro-batch.
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            rows = batch.withColumn("_day", F.to_date(self.time_key))
+            upsert_partitioned(batch.sparkSession, self.path, rows, self.keys, ["_day"],
+                               f"{self.staging}/{epoch_id if epoch_id is not None else 'batch'}-{uuid.uuid4().hex[:8]}")
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("_day")
