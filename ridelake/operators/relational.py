@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per non-NULL key of a lookup: the smallest row in column order.
 
