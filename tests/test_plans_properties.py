@@ -105,3 +105,20 @@ def test_incremental_equals_full_build_on_in_order_input(spark, sf001, scratch_d
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
     again = store.load_increment(lambda after: models.build_fact(spark, sf001, pickup_after=after))
     assert again.count() == stored.count()
+
+
+def test_incremental_lookback_picks_up_late_rows(spark, sf001, scratch_dir):
+    from ridelake.plans.maintenance import FactStore
+    store = FactStore(spark, f"{scratch_dir}/fact")
+    fact = models.build_fact(spark, sf001)
+    cut = dt.datetime(2024, 3, 1)
+    early = fact.filter(F.col("pickup_datetime") < F.lit(cut))
+    latest = early.agg(F.max("pickup_datetime")).first()[0]
+    # Store everything before the cut except the last day, as if that day arrived late.
+    store.write_full(early.filter(F.col("pickup_datetime") < F.lit(latest - dt.timedelta(days=1)))
+                     .unionByName(early.filter(F.col("pickup_datetime") == F.lit(latest))))
+    def build(after):
+        return models.build_fact(spark, sf001, pickup_after=after)
+
+    stored = store.load_increment(build, lookback=dt.timedelta(days=2))
+    assert stored.exceptAll(fact).count() == 0 and fact.exceptAll(stored).count() == 0
