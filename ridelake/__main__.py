@@ -55,6 +55,7 @@ JOBS = {
     "dispatch_base_labels": reports.dispatch_base_labels_job,
     "fhv_monthly_trips": reports.fhv_monthly_trips_job,
     "service_monthly_volume": reports.service_monthly_volume_job,
+    "borough_monthly_revenue": reports.borough_monthly_revenue_job,
     "api_trip_ingest": api.api_trip_ingest_job,
     "book_search_ingest": api.book_search_ingest_job,
     "api_date_span": api.api_date_span_job,

@@ -388,3 +388,23 @@ UNION ALL SELECT 'yellow', CAST(date_trunc('month', tpep_pickup_datetime) AS DAT
 UNION ALL SELECT 'fhv', CAST(date_trunc('month', pickup_datetime) AS DATE), CAST(count(*) AS BIGINT) FROM fhv_trips GROUP BY 2
 UNION ALL SELECT 'hvfhv', CAST(date_trunc('month', pickup_datetime) AS DATE), CAST(count(*) AS BIGINT) FROM hvfhv_trips GROUP BY 2
 """
+
+
+def borough_monthly_revenue(fact: DataFrame) -> DataFrame:
+    """Revenue and trips per pickup borough, month and service; an unmatched zone is 'Unknown'."""
+    from ridelake.functions.time import month_start_date
+    return (fact.groupBy(F.coalesce(F.col("pickup_borough"), F.lit("Unknown")).alias("pickup_borough"),
+                         month_start_date("pickup_datetime").alias("revenue_month"), "service_type")
+            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips")))
+
+
+def borough_monthly_revenue_job(spark, data_dir):
+    from ridelake.plans.models import build_fact
+    return borough_monthly_revenue(build_fact(spark, data_dir))
+
+
+BOROUGH_MONTHLY_REVENUE_SQL = _mart_sql("""
+SELECT coalesce(pickup_borough, 'Unknown') AS pickup_borough, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type, sum(total_amount) AS revenue, CAST(count(*) AS BIGINT) AS trips
+FROM fct_trips GROUP BY 1, 2, 3
+""")

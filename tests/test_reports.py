@@ -21,6 +21,7 @@ CASES = [
     ("dispatch_base_labels", r.dispatch_base_labels_job, r.DISPATCH_BASE_LABELS_SQL, False),
     ("fhv_monthly_trips", r.fhv_monthly_trips_job, r.FHV_MONTHLY_TRIPS_SQL, False),
     ("service_monthly_volume", r.service_monthly_volume_job, r.SERVICE_MONTHLY_VOLUME_SQL, False),
+    ("borough_monthly_revenue", r.borough_monthly_revenue_job, r.BOROUGH_MONTHLY_REVENUE_SQL, False),
 ]
 
 
