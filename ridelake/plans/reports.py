@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.labels import base_label
+from ridelake.functions.labels import base_number, label_from_number
 from ridelake.functions.time import hours_between
 from ridelake.operators.relational import lookup
 from ridelake.session import configure
@@ -158,8 +158,8 @@ def dispatch_base_labels(hvfhv: DataFrame) -> DataFrame:
     Counting first means the label is computed once per base, not once per trip.
     """
     per_base = hvfhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("trips"))
-    return per_base.select("dispatching_base_num", base_label("dispatching_base_num").alias("base_label"),
-                           "trips")
+    numbered = per_base.withColumn("_n", base_number("dispatching_base_num"))
+    return numbered.select("dispatching_base_num", label_from_number("_n").alias("base_label"), "trips")
 
 
 # ---------------------------------------------------------------------------
