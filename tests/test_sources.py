@@ -42,3 +42,17 @@ def test_sql_over_frames(spark):
 def test_range_bucket(spark):
     df = with_range_bucket(spark.range(0, 25), "id", 10)
     assert sorted({r.id_bucket for r in df.collect()}) == [0, 10, 20]
+
+
+def test_csv_inference_modes(spark, scratch_dir):
+    from ridelake.sources.files import read_csv_inferred
+    # Made-up trip rows; the last row's fare is fractional.
+    rows = [(1, "2024-01-01 10:00:00", 5), (2, "2024-01-01 11:00:00", 7), (2, "2024-01-02 09:30:00", 7.5)]
+    spark.createDataFrame([(a, b, float(c)) for a, b, c in rows], "VendorID int, pickup string, fare double") \
+        .coalesce(1).write.option("header", True).csv(f"{scratch_dir}/csv")
+    every = dict(read_csv_inferred(spark, f"{scratch_dir}/csv", "all").dtypes)
+    assert every["VendorID"] == "int" and every["fare"] == "double"
+    sampled = dict(read_csv_inferred(spark, f"{scratch_dir}/csv", "sample", sampling_ratio=1.0).dtypes)
+    assert sampled == every
+    text = dict(read_csv_inferred(spark, f"{scratch_dir}/csv", "none").dtypes)
+    assert set(text.values()) == {"string"}
