@@ -276,8 +276,14 @@ def green_messages(green: DataFrame, month: str | None = None) -> DataFrame:
     if month:
         from ridelake.plans.reports import _month_range, in_range
         green = green.filter(in_range("lpep_pickup_datetime", *_month_range(month)))
+    def number(c):
+        # NaN is not valid JSON: send it as null.
+        value = F.col(c).cast("double")
+        return F.when(~F.isnan(value), value).alias(c)
+
     fields = [format_wall_clock(c).alias(c) if c.endswith("datetime") else
-              (F.col(c).cast("double").alias(c) if c == "passenger_count" else F.col(c))
+              (number(c) if c in ("passenger_count", "trip_distance", "tip_amount", "total_amount")
+               else F.col(c))
               for c in GREEN_MESSAGE_FIELDS]
     return green.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("msg_value"))
 

@@ -152,3 +152,17 @@ def test_late_event_counts_while_window_open_and_drops_after(spark, scratch_dir)
     report = j.dropped_late_events(trip_events(decode_messages(events), "rides"), sink, "5 minutes",
                                    summary["watermark"]).collect()[0]
     assert (report.events, report.events_counted, report.events_open, report.late_rows_dropped) == (8, 6, 1, 1)
+
+
+def test_publish_writes_nan_and_null_as_null(spark):
+    import datetime as dt
+    import json
+    # Made-up trip with a missing passenger count and a NaN tip.
+    pickup = dt.datetime(2024, 10, 1, 8, 0, 5)
+    green = spark.createDataFrame(
+        [(pickup, pickup, 7, 8, None, 1.5, float("nan"), 9.0)],
+        "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID int, "
+        "DOLocationID int, passenger_count int, trip_distance double, tip_amount double, total_amount double")
+    msg = json.loads(j.green_messages(green).collect()[0].msg_value)
+    assert msg["passenger_count"] is None and msg["tip_amount"] is None
+    assert msg["lpep_pickup_datetime"] == "2024-10-01 08:00:05" and len(msg) == 8
