@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 200_000
 
 
+def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``;
+    otherwise leave the join strategy to the planner."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per non-NULL key of a lookup: the smallest row in column order.
 
