@@ -73,3 +73,13 @@ def test_freshness_grades(spark):
         return (spark.createDataFrame([(now - dt.timedelta(hours=hours),)], "ts timestamp_ntz"), "ts")
     rows = qp.source_freshness({"a": src(10), "b": src(30), "c": src(100)}, now).collect()
     assert [r.status for r in rows] == ["pass", "warn", "error"]
+
+
+def test_build_publishes_every_model(spark, sf0001):
+    tables = build.publish_models(spark, sf0001)
+    build.run_checks(tables, fail=False)
+    stored = {t.name for t in spark.catalog.listTables(tables.namespace) if not t.isTemporary}
+    assert {"trips_clean", "dim_zones", "fct_trips", "dim_vendors", "monthly_zone_revenue",
+            "check_report"} <= stored
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    assert {f"{tables.namespace}_{m}" for m in ("stg_green", "stg_yellow", "stg_fhv")} <= views
