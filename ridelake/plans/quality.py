@@ -176,9 +176,20 @@ def source_freshness_job(spark: SparkSession, data_dir: str, now: dt.datetime =
     return source_freshness(sources, now)
 
 
+def expectation_report(spark: SparkSession, rules: list[Expectation], counts: dict) -> DataFrame:
+    """One row per rule: its name, action and violating-row count."""
+    return spark.createDataFrame([(r.name, r.action, counts[r.name]) for r in rules],
+                                 "rule string, action string, violations bigint")
+
+
 def trip_expectations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    passing, _ = apply_expectations(read_table(configure(spark), data_dir, "yellow_trips"),
-                                    yellow_expectations())
+    """Raw yellow trips that pass every drop rule; the per-rule violation counts are
+    stored beside them as ``expectation_report`` in the run's namespace."""
+    configure(spark)
+    rules = yellow_expectations()
+    passing, counts = apply_expectations(read_table(spark, data_dir, "yellow_trips"), rules)
+    namespace = run_namespace(spark, "expectations", run_dir(spark, "expectations"))
+    store_table(expectation_report(spark, rules, counts), f"{namespace}.expectation_report")
     return passing
 
 
