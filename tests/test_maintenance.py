@@ -83,3 +83,15 @@ def test_bronze_twice_leaves_one_copy(spark, sf001):
     second = batch.bronze_trip_ingest_job(spark, sf001).count()
     source = spark.read.parquet(os.path.join(sf001, "sample_trips.parquet")).count()
     assert first == second == source
+
+
+def test_table_row_counts_lists_empty_tables_and_total(spark, scratch_dir):
+    ns = f"c_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE NAMESPACE {ns} LOCATION '{scratch_dir}/{ns}.db'")
+    # Made-up tables: two trip tables (one empty), one excluded and one not matching.
+    spark.range(3).write.format("parquet").saveAsTable(f"{ns}.Green_Trips")
+    spark.range(0).write.format("parquet").saveAsTable(f"{ns}.fhv_trips")
+    spark.range(5).write.format("parquet").saveAsTable(f"{ns}.hvfhv_trips")
+    spark.range(7).write.format("parquet").saveAsTable(f"{ns}.zones")
+    rows = {(r.table_name, r.row_count) for r in mt.table_row_counts(spark, ns, "%_trips", "hv%").collect()}
+    assert rows == {("green_trips", 3), ("fhv_trips", 0), (None, 3)}
