@@ -117,16 +117,36 @@ def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys:
     if current is None:
         merged = updates
     else:
-        touched = updates.select(*partition_by).distinct()
-        old = current.join(F.broadcast(touched) if _small(touched) else touched,
-                           list(partition_by), "left_semi")
-        merged = merge_upsert(old, updates.select(*current.columns), keys)
+        merged = merge_upsert(touched_partitions(current, updates, partition_by),
+                              updates.select(*current.columns), keys)
     write_partitions(stage(merged, staging), path, partition_by)
     return spark.read.parquet(path)
 
 
-def _small(df: DataFrame, max_rows: int = 100_000) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+# Up to this many touched partitions are named in a static filter; more fall back to a join.
+MAX_LISTED_PARTITIONS = 2_000
+
+
+def touched_partitions(current: DataFrame, updates: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of ``current`` in the partitions that ``updates`` touch.
+
+    When the touched partitions are few (their count is checked), their values
+    become a static filter on the partition columns, so only those folders are
+    listed and read. Otherwise a semi-join on the partition columns selects them.
+    """
+    touched = updates.select(*partition_by).distinct()
+    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return current.join(touched, list(partition_by), "left_semi")
+    if not values:
+        return current.limit(0)
+    wanted = F.lit(False)
+    for row in values:
+        same = F.lit(True)
+        for col in partition_by:
+            same = same & F.col(col).eqNullSafe(F.lit(row[col]))
+        wanted = wanted | same
+    return current.filter(wanted)
 
 
 def replace_slice(spark: SparkSession, table: str, rows: DataFrame,

@@ -95,3 +95,16 @@ def test_table_row_counts_lists_empty_tables_and_total(spark, scratch_dir):
     spark.range(7).write.format("parquet").saveAsTable(f"{ns}.zones")
     rows = {(r.table_name, r.row_count) for r in mt.table_row_counts(spark, ns, "%_trips", "hv%").collect()}
     assert rows == {("green_trips", 3), ("fhv_trips", 0), (None, 3)}
+
+
+def test_upsert_reads_only_touched_partitions(spark, scratch_dir):
+    from ridelake.operators.tables import touched_partitions
+    # Made-up table of ten partitions.
+    spark.range(1000).select((F.col("id") % 10).alias("p"), F.col("id").alias("k")) \
+        .write.partitionBy("p").parquet(f"{scratch_dir}/t")
+    current = spark.read.parquet(f"{scratch_dir}/t")
+    updates = spark.createDataFrame([(3, 3), (7, 7)], "p long, k long")
+    old = touched_partitions(current, updates, ["p"])
+    files = {r[0] for r in old.select(F.col("_metadata.file_path")).distinct().collect()}
+    assert files and all("/p=3/" in f or "/p=7/" in f for f in files)
+    assert old.count() == 200
