@@ -185,6 +185,7 @@ def with_text_columns(df: DataFrame, measure: Callable[[Texts], dict[str, np.nda
                 found = measure(texts)
                 rows = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(i) for i in range(len(kept))] + [pa.array(found[n]) for n in new], kept + new)
+                    [rows.column(i) for i in range(len(kept))] + [
+                        found[n] if isinstance(found[n], pa.Array) else pa.array(found[n]) for n in new], kept + new)
 
     return source.mapInArrow(run, schema)
