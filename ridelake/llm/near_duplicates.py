@@ -174,16 +174,14 @@ def _confirm(documents: DataFrame, groups: DataFrame, shingle_words: int, percen
     return tasks.groupBy("root", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id``, the least doc_id among the documents linked with this one.
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every document; the last is the least linked doc_id.
 
     Documents are linked when their shingle sets are at least ``percent``
     similar (shared / all shingles). A null or empty text has no shingles, is
     linked with nothing and is its own component. Repeated rows stay. A null
     doc_id never names a component; a component without any id has a null one.
     """
-    kept = documents.columns if keep is None else keep
     described = stored(describe(documents, shingle_words, ["doc_id"]), "near_duplicates")
     sets = stored(described.filter("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
@@ -202,23 +200,25 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rooted = rooted.select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(least, "root").select("set_key", "component_id")
-    return _attach(documents, described, named, shingle_words, kept)
+    return described.drop("bands").join(named, "set_key", "left").select(
+        "doc_id", "n_shingles",
+        F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _attach(documents, described, named, shingle_words, kept):
-    """Bring the component of each set back to its documents."""
-    if kept == ["doc_id"]:
-        rows = described.drop("bands")
-    else:
-        rows = describe(documents, shingle_words, [c for c in kept if c not in ("n_shingles", "set_key", "bands",
-                                                                                "component_id")]).drop("bands")
-    return rows.join(named, "set_key", "left").withColumn(
-        "component_id", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    ).drop("set_key")
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, the one with the least doc_id, with all of its columns.
+
+    Of repeated rows one stays. Documents without a doc_id cannot be told apart and all stay.
+    """
+    found = near_duplicates(documents, shingle_words, percent)
+    first = stored(found.filter("doc_id = component_id").select("doc_id").distinct(), "near_duplicates")
+    text = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    kept = documents.withColumn("_text", text).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "_text"])
+    return kept.select(*[f"`{c}`" for c in documents.columns]).unionByName(documents.filter("doc_id IS NULL"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its component at three-word shingles and 85 percent, and whether it stays."""
-    found = near_duplicates(read_corpus(spark, data_dir, "documents"), 3, 85, keep=["doc_id"])
+    found = near_duplicates(read_corpus(spark, data_dir, "documents"), 3, 85)
     return found.select("doc_id", "n_shingles", "component_id",
                         (F.col("doc_id") == F.col("component_id")).alias("kept"))
