@@ -17,44 +17,24 @@ def vendor_name(col: Column | str) -> Column:
     return expr
 
 
-def base_number(col: Column | str) -> Column:
-    """The whole number after the first character of a base number, or NULL.
-
-    Up to 18 significant digits always fit a long, so the cast cannot overflow;
-    larger numbers, and empty or non-numeric text, give NULL.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    rest = F.substring(c, 2, 1 << 20)
-    digits = F.regexp_replace(rest, r"^0+(?=[0-9])", "")
-    return F.when(rest.rlike(r"^[0-9]+$") & digits.rlike(r"^[0-9]{1,18}$"), digits.cast("long"))
-
-
-def label_from_number(n: Column | str) -> Column:
-    """``s/`` if n is divisible by 7, else ``a/`` if by 3, else ``e/``; then n in lower-case
-    hexadecimal, zero-padded to at least three digits. NULL stays NULL."""
-    n = F.col(n) if isinstance(n, str) else n
-    prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
-    return F.when(n.isNotNull(), F.concat(prefix, F.lower(F.format_string("%03x", n))))
-
-
-def base_label(col: Column | str) -> Column:
+def base_label(base: str | None) -> str | None:
     """Short label of a dispatching base number such as ``B02884`` (gives ``s/b44``).
 
-    For a large table, compute ``base_number`` in its own projection first and pass
-    that column to ``label_from_number``, so the number is parsed once per row.
+    What follows the first character is read as a whole number of any length:
+    ``s/`` if it is divisible by 7, else ``a/`` if by 3, else ``e/``; then the
+    number in lower-case hexadecimal with at least three digits. Anything else
+    gives None.
     """
-    return label_from_number(base_number(col))
-
-
-def base_label_python(base: str | None) -> str | None:
-    """The same rule as ``base_label``, in plain Python, for use as a user-defined function."""
-    if base is None or len(base) < 2 or not base[1:].isascii() or not base[1:].isdigit():
-        return None
-    if len(base[1:].lstrip("0") or "0") > 18:
+    digits = (base or "")[1:]
+    if not (digits.isascii() and digits.isdigit()):
         return None
-    n = int(base[1:])
-    prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
-    return f"{prefix}{n:03x}"
+    number = 0
+    # Python refuses to convert very long numbers in one go.
+    for at in range(0, len(digits), 4000):
+        part = digits[at:at + 4000]
+        number = number * 10 ** len(part) + int(part)
+    prefix = "s/" if number % 7 == 0 else "a/" if number % 3 == 0 else "e/"
+    return f"{prefix}{number:03x}"
 
 
 def python_udf(fn, return_type: str = "string"):

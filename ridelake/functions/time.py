@@ -36,12 +36,6 @@ def month_start_ts(col: Column | str) -> Column:
     return month_start_date(col).cast("timestamp_ntz")
 
 
-def to_epoch_millis(col: Column | str) -> Column:
-    """Wall-clock timestamp read as UTC, to epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                            _c(col).cast("timestamp_ntz"))
-
-
 def from_epoch_millis(col: Column | str) -> Column:
     """Epoch milliseconds to the UTC wall-clock time."""
     return F.timestamp_add("MILLISECOND", _c(col).cast("long"),

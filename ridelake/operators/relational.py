@@ -7,46 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to hold at most this many rows;
-# larger ones fall back to a shuffled join the planner chooses.
-LOOKUP_MAX_ROWS = 200_000
 
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``;
-    otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per non-NULL key of a lookup: the smallest row in column order.
+def lookup(df: DataFrame, key: str) -> DataFrame:
+    """A lookup table ready to join: one row per non-NULL key, the smallest in column order.
 
     Lookups promise unique keys; this keeps a join with them from multiplying
-    fact rows when a copy of the lookup repeats a key.
+    rows when a copy of the lookup repeats a key. Whether the lookup is broadcast
+    is left to the planner, which knows its size.
     """
-    return _one_row_per_key(df.filter(F.col(key).isNotNull()), key)
-
-
-def _one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    keyed = df.filter(F.col(key).isNotNull())
     others = [c for c in df.columns if c != key]
     if not others:
-        return df.distinct()
+        return keyed.distinct()
     packed = F.min(F.struct(*[F.col(c) for c in others])).alias("_row")
-    return df.groupBy(key).agg(packed).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-
-
-def lookup(df: DataFrame, key: str, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """A lookup table ready to join: one row per key, broadcast when its size is proven small.
-
-    The row count is checked first. A lookup within the bound is reduced to one
-    row per key inside a single partition (no shuffle) and broadcast; a larger
-    one is reduced with a shuffled aggregate and joined by whatever join the
-    planner picks.
-    """
-    keyed = df.filter(F.col(key).isNotNull())
-    if keyed.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(_one_row_per_key(keyed.coalesce(1), key))
-    return _one_row_per_key(keyed, key)
+    return keyed.groupBy(key).agg(packed).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

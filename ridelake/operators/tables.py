@@ -9,7 +9,8 @@ by a plan that is still reading it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,22 @@ def store_table(df: DataFrame, table: str, partition_by: Sequence[str] | None =
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to a new folder and read it back: a lineage cut that survives lost executors."""
-    path = f"{folder.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+    """Write ``df`` to a new folder beside ``folder`` and read it back: a lineage cut that survives lost executors."""
+    path = f"{folder.rstrip('/')}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Like ``stage``, for rows needed only within the ``with`` block; the new folder is removed after it."""
+    path = f"{folder.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        file_system, folder_path = _hadoop_path(df.sparkSession, path)
+        file_system.delete(folder_path, True)
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
@@ -63,8 +76,8 @@ def newer_than_target(source: DataFrame, target: DataFrame | None, column: str,
                       lookback=None) -> DataFrame:
     """Source rows strictly newer than the target's latest ``column``.
 
-    The maximum is one scalar read from the target (Parquet footers answer it
-    cheaply) and becomes a literal filter, which the source scan pushes down.
+    The maximum is one scalar read from the target and becomes a literal filter,
+    which the source scan pushes down.
     An empty or missing target is a first run: every row is a candidate.
     """
     if target is None:
@@ -92,15 +105,38 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], replaced: DataFrame) -> None:
+    """Write ``rows`` over their partitions, and leave those of ``replaced`` that have no row any more empty.
+
+    ``replaced`` holds the stored rows of all partitions to be replaced.
+    """
+    spark = rows.sparkSession
+    same = _same_values(partition_by)
+    gone = replaced.select(*[F.col(c).alias(f"_new_{c}") for c in partition_by],
+                           F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_folder")).distinct()
+    # One row for each emptied partition, however many rows it held.
+    folders = [r._folder for r in gone.join(rows.select(*partition_by).distinct(), same, "left_anti").collect()]
+    write_partitions(rows, path, partition_by)
+    nothing = rows.drop(*partition_by).limit(0).coalesce(1)
+    for folder in folders:
+        nothing.write.mode("overwrite").parquet(folder)
+
+
+def _same_values(columns: Sequence[str]) -> Column:
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+    return same
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _path_exists(spark, path):
+    file_system, folder = _hadoop_path(spark, path)
+    if not file_system.exists(folder):
         return None
     return spark.read.parquet(path)
 
@@ -119,34 +155,27 @@ def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys:
     else:
         merged = merge_upsert(touched_partitions(current, updates, partition_by),
                               updates.select(*current.columns), keys)
-    write_partitions(stage(merged, staging), path, partition_by)
+    with staged(merged, staging) as rows:
+        write_partitions(rows, path, partition_by)
     return spark.read.parquet(path)
 
 
-# Up to this many touched partitions are named in a static filter; more fall back to a join.
-MAX_LISTED_PARTITIONS = 2_000
-
-
 def touched_partitions(current: DataFrame, updates: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` in the partitions that ``updates`` touch.
+    """Rows of ``current`` in the partitions that ``updates`` touch; NULL is a partition like any other.
 
-    When the touched partitions are few (their count is checked), their values
-    become a static filter on the partition columns, so only those folders are
-    listed and read. Otherwise a semi-join on the partition columns selects them.
+    The least and greatest value of each partition column become a filter, so
+    folders outside that range are neither listed nor read.
     """
-    touched = updates.select(*partition_by).distinct()
-    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return current.join(touched, list(partition_by), "left_semi")
-    if not values:
-        return current.limit(0)
-    wanted = F.lit(False)
-    for row in values:
-        same = F.lit(True)
-        for col in partition_by:
-            same = same & F.col(col).eqNullSafe(F.lit(row[col]))
-        wanted = wanted | same
-    return current.filter(wanted)
+    touched = updates.select(*[F.col(c).alias(f"_new_{c}") for c in partition_by]).distinct()
+    bounds = touched.agg(*[f(f"_new_{c}").alias(f"{n}_{c}") for c in partition_by
+                           for n, f in (("least", F.min), ("most", F.max))]).first()
+    near = current
+    for c in partition_by:
+        inside = F.lit(False)
+        if bounds[f"least_{c}"] is not None:
+            inside = F.col(c).between(F.lit(bounds[f"least_{c}"]), F.lit(bounds[f"most_{c}"]))
+        near = near.filter(inside | F.col(c).isNull())
+    return near.join(touched, _same_values(partition_by), "left_semi")
 
 
 def replace_slice(spark: SparkSession, table: str, rows: DataFrame,
@@ -166,15 +195,15 @@ def replace_slice(spark: SparkSession, table: str, rows: DataFrame,
         raise RowsOutsideSlice(f"rows fall outside the slice {dict(slice_values)}")
     current = spark.table(table)
     data_cols = [c for c in current.columns if c not in slice_values]
-    staged = stage(rows.select(*data_cols), staging)
     view = f"_slice_{uuid.uuid4().hex[:12]}"
-    staged.createOrReplaceTempView(view)
     spec = ", ".join(f"{c} = {_sql_literal(v)}" for c, v in slice_values.items())
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
-                  f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    with staged(rows.select(*data_cols), staging) as new_rows:
+        new_rows.createOrReplaceTempView(view)
+        try:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
+                      f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -185,13 +214,6 @@ def _sql_literal(value) -> str:
     return str(value)
 
 
-def append_new_columns(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Target rows then update rows; columns only in the updates are added last, NULL for old rows."""
-    new_cols = [c for c in updates.columns if c not in target.columns]
-    widened = target.select("*", *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in new_cols])
-    return widened.unionByName(updates.select(*widened.columns))
-
-
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows for which the predicate is not true; a NULL predicate keeps the row."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
@@ -202,14 +224,3 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
     hit = F.coalesce(predicate, F.lit(False))
     return df.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments
                        else F.col(c) for c in df.columns])
-
-
-def materialize(df: DataFrame, name: str, kind: str = "table",
-                partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Publish a query under ``name``: as a session view (recomputed on read) or a stored table."""
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-        return df.sparkSession.table(name)
-    if kind != "table":
-        raise ValueError("kind is 'view' or 'table'")
-    return store_table(df, name, partition_by)

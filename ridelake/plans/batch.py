@@ -119,7 +119,10 @@ def fare_by_pickup_zip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_write_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default write, a refused second default write, then an append; read back."""
+    """Default write, a refused second default write, then an append; read back.
+
+    An overwrite of a second folder is checked to leave exactly one copy.
+    """
     from pyspark.errors import AnalysisException
     configure(spark)
     trips = read_table(spark, data_dir, "sample_trips")
@@ -132,6 +135,10 @@ def parquet_write_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         raise RuntimeError("a default-mode write over an existing folder was not refused")
     trips.write.mode("append").parquet(folder)
+    for _ in range(2):
+        trips.write.mode("overwrite").parquet(f"{folder}_once")
+    if spark.read.parquet(f"{folder}_once").count() != trips.count():
+        raise RuntimeError("an overwrite did not replace the folder")
     return spark.read.parquet(folder)
 
 

@@ -2,10 +2,10 @@
 
 ``build_trip_models`` stages green, yellow and for-hire trips, conforms and
 deduplicates them, builds the trip fact, both dimensions and the monthly
-zone revenue mart, publishes each under its own name in a new namespace
-(staging models as views, the rest as stored Parquet tables), and then runs
-the 34 declared checks over the stored tables. Checks read stored tables, so
-the fact is computed once rather than once per check.
+zone revenue mart, and publishes each as a stored table under its own name in
+the namespace that the caller names, where a later run finds them. Then it runs
+the 34 declared checks over the stored tables, so the fact is computed once
+rather than once per check.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from ridelake.operators import quality as q
 from ridelake.operators.quality import QualityCheckFailed, enforce_contract
 from ridelake.operators.tables import store_table
 from ridelake.plans import models as m
-from ridelake.session import configure, run_dir, run_namespace
+from ridelake.session import configure, open_namespace
 from ridelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 SERVICES = ["Green", "Yellow"]
+NAMESPACE = "trip_models"
 
 
 @dataclass
@@ -35,6 +36,7 @@ class ModelTables:
     stg_green: DataFrame
     stg_yellow: DataFrame
     stg_fhv: DataFrame
+    trips_unioned: DataFrame
     trips_clean: DataFrame
     fct_trips: DataFrame
     dim_zones: DataFrame
@@ -71,27 +73,23 @@ def declared_checks(t: ModelTables) -> list[q.Check]:
     return checks
 
 
-def publish_models(spark: SparkSession, data_dir: str, namespace: str | None = None) -> ModelTables:
-    """Build and publish every model over the raw tables in ``data_dir``."""
+def publish_models(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> ModelTables:
+    """Build every model over the raw tables in ``data_dir``; a rerun replaces the tables of the run before."""
     configure(spark)
-    if namespace is None:
-        namespace = run_namespace(spark, "trip_models", run_dir(spark, "trip_models"))
-    green = m.stg_green(read_table(spark, data_dir, "green_trips"))
-    yellow = m.stg_yellow(read_table(spark, data_dir, "yellow_trips"))
-    fhv = m.stg_fhv(read_table(spark, data_dir, "fhv_trips"))
+    open_namespace(spark, namespace)
+    green = store_table(m.stg_green(read_table(spark, data_dir, "green_trips")), f"{namespace}.stg_green")
+    yellow = store_table(m.stg_yellow(read_table(spark, data_dir, "yellow_trips")), f"{namespace}.stg_yellow")
+    fhv = store_table(m.stg_fhv(read_table(spark, data_dir, "fhv_trips")), f"{namespace}.stg_fhv")
     payments = read_table(spark, data_dir, "payment_types")
     zones_raw = read_table(spark, data_dir, "taxi_zones")
-    views = {"stg_green": green, "stg_yellow": yellow, "stg_fhv": fhv}
-    for name, df in views.items():
-        df.createOrReplaceTempView(f"{namespace}_{name}")
-    clean = store_table(m.trips_clean(m.trips_unioned(green, yellow), payments),
-                        f"{namespace}.trips_clean")
+    unioned = store_table(m.trips_unioned(green, yellow), f"{namespace}.trips_unioned")
+    clean = store_table(m.trips_clean(unioned, payments), f"{namespace}.trips_clean")
     zones = store_table(m.dim_zones(zones_raw), f"{namespace}.dim_zones")
     fact = enforce_contract(m.fct_trips(clean, zones), m.FCT_TRIPS_CONTRACT)
     fact = store_table(fact, f"{namespace}.fct_trips")
     vendors = store_table(m.dim_vendors(fact), f"{namespace}.dim_vendors")
     mart = store_table(m.monthly_zone_revenue(fact), f"{namespace}.monthly_zone_revenue")
-    return ModelTables(namespace, green, yellow, fhv, clean, fact, zones, vendors, payments, mart)
+    return ModelTables(namespace, green, yellow, fhv, unioned, clean, fact, zones, vendors, payments, mart)
 
 
 def run_checks(tables: ModelTables, fail: bool = True) -> DataFrame:
@@ -108,13 +106,14 @@ def run_checks(tables: ModelTables, fail: bool = True) -> DataFrame:
     return report
 
 
-def build_trip_models(spark: SparkSession, data_dir: str, fail_on_check: bool = True) -> DataFrame:
+def build_trip_models(spark: SparkSession, data_dir: str, fail_on_check: bool = True,
+                      namespace: str = NAMESPACE) -> DataFrame:
     """Publish all models, run the checks, and return the stored mart.
 
     With ``fail_on_check`` the run raises ``QualityCheckFailed`` after every
     check has been reported, once all tables are published.
     """
-    tables = publish_models(spark, data_dir)
+    tables = publish_models(spark, data_dir, namespace)
     run_checks(tables, fail=fail_on_check)
     return tables.monthly_zone_revenue
 
@@ -127,7 +126,7 @@ def trip_model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing-row counts of the 34 declared checks, one row per check."""
-    return run_checks(publish_models(spark, data_dir), fail=False)
+    return run_checks(publish_models(spark, data_dir, "trip_checks"), fail=False)
 
 
 # ---------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.tables import store_table, write_partitions
+from ridelake.operators.tables import read_partitioned, replace_partitions, store_table, write_partitions
 from ridelake.session import configure, run_dir, run_namespace
 from ridelake.sources.tables import read_table, table_path
 
@@ -79,9 +79,9 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, tuple[DataFrame, str]
                     first_month: str, last_month: str) -> DataFrame:
     """Reload every month from ``first_month`` to ``last_month`` (``YYYY-MM``) in one job.
 
-    Each (service, year, month) partition present in the range is replaced by
-    that month's raw rows; months outside the range are neither read nor
-    written. The pickup range is a half-open filter on the raw column, so the
+    Each (service, year, month) partition in the range is replaced by that
+    month's raw rows, and left empty if there are none; months outside the range
+    are neither read nor written. The pickup range is a half-open filter on the raw column, so the
     scans skip row groups outside it.
     """
     y0, m0 = (int(p) for p in first_month.split("-"))
@@ -97,10 +97,15 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, tuple[DataFrame, str]
         rows = rows.select("service", "year", "month", "pickup_datetime",
                            *[c for c in rows.columns if c not in ("service", "year", "month", "pickup_datetime")])
         parts = rows if parts is None else parts.unionByName(rows, allowMissingColumns=True)
-    write_partitions(parts.hint("rebalance", "service", "year", "month"), target, ["service", "year", "month"])
-    written = spark.read.parquet(target)
     in_range = ((F.col("year") * 100 + F.col("month") >= y0 * 100 + m0)
                 & (F.col("year") * 100 + F.col("month") <= y1 * 100 + m1))
+    parts, keys = parts.hint("rebalance", "service", "year", "month"), ["service", "year", "month"]
+    current = read_partitioned(spark, target)
+    if current is None:
+        write_partitions(parts, target, keys)
+    else:
+        replace_partitions(parts, target, keys, current.filter(in_range & F.col("service").isin(*raw)))
+    written = spark.read.parquet(target)
     return (written.filter(in_range).groupBy("service", "year", "month")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -215,8 +220,3 @@ FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_
 def with_range_bucket(df: DataFrame, column: str, width: int, name: str | None = None) -> DataFrame:
     """Integer-range partition column: ``floor(column / width) * width``."""
     return df.withColumn(name or f"{column}_bucket", (F.floor(F.col(column) / width) * width).cast("long"))
-
-
-def with_ingestion_date(df: DataFrame, name: str = "ingestion_date") -> DataFrame:
-    """Ingestion-time partition column: the date the load ran."""
-    return df.withColumn(name, F.current_date())

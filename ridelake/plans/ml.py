@@ -23,10 +23,10 @@ LABEL = "tip_amount"
 
 
 def credit_trips(yellow: DataFrame, year: int) -> DataFrame:
-    """Credit-card yellow trips picked up in ``year`` with every feature and the tip set."""
+    """Credit-card yellow trips picked up in ``year`` with every feature set; the tip may be missing."""
     rows = yellow.filter((F.col("payment_type") == 1)
                          & in_range("tpep_pickup_datetime", f"{year:04d}-01-01", f"{year + 1:04d}-01-01"))
-    for c in (*FEATURES, LABEL):
+    for c in FEATURES:
         rows = rows.filter(F.col(c).isNotNull())
     return rows.select(*FEATURES, LABEL)
 
@@ -36,7 +36,7 @@ def fit_tip_model(train: DataFrame) -> PipelineModel:
     ols = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="predicted_tip",
                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=False,
                            solver="normal")
-    return Pipeline(stages=[assembler, ols]).fit(train)
+    return Pipeline(stages=[assembler, ols]).fit(train.filter(F.col(LABEL).isNotNull()))
 
 
 def predict_tips(model: PipelineModel, trips: DataFrame) -> DataFrame:

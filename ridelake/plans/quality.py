@@ -21,13 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def zone_relationship_check(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Fact rows whose pickup or dropoff id is set but names no zone."""
-    parts = []
-    for role, column in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id")):
-        orphans = q.failing_relationships(fact, column, zones, "location_id")
-        parts.append(orphans.select("trip_id", F.lit(role).alias("role"),
-                                    F.col(column).alias("location_id")))
-    return parts[0].unionByName(parts[1])
+    """Fact rows whose pickup or dropoff id is set but names no zone; the fact is read once for both."""
+    roles = F.explode(F.array(*[F.struct(F.lit(role).alias("role"), F.col(column).alias("location_id"))
+                                for role, column in (("pickup", "pickup_location_id"),
+                                                     ("dropoff", "dropoff_location_id"))])).alias("id")
+    ids = fact.select("trip_id", roles).select("trip_id", "id.role", "id.location_id")
+    return q.failing_relationships(ids, "location_id", zones, "location_id")
 
 
 def trip_id_unique_check(clean: DataFrame) -> DataFrame:

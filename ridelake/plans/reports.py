@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.labels import base_number, label_from_number
+from ridelake.functions.labels import base_label, python_udf
 from ridelake.functions.time import hours_between
 from ridelake.operators.relational import lookup
 from ridelake.session import configure
@@ -73,8 +73,7 @@ def largest_tip_by_dropoff(green: DataFrame, zones: DataFrame, pickup_zone: str
                            month: str = "2024-11") -> DataFrame:
     start, end = _month_range(month)
     names = zone_names(zones)
-    pickup_ids = F.broadcast(names.filter(F.col("zone") == pickup_zone).select(
-        F.col("location_id").alias("_pu")))
+    pickup_ids = names.filter(F.col("zone") == pickup_zone).select(F.col("location_id").alias("_pu"))
     trips = green.filter(in_range("lpep_pickup_datetime", start, end))
     trips = trips.join(pickup_ids, trips["PULocationID"] == pickup_ids["_pu"], "left_semi")
     per_id = trips.groupBy("DOLocationID").agg(F.max("tip_amount").alias("_tip"))
@@ -155,11 +154,11 @@ def hvfhv_license_day_count(hvfhv: DataFrame, licence: str = "HV0003", day: str
 def dispatch_base_labels(hvfhv: DataFrame) -> DataFrame:
     """Trips per dispatching base with the base's short label.
 
-    Counting first means the label is computed once per base, not once per trip.
+    Counting first means that the Python function runs once per base, not once per trip.
     """
     per_base = hvfhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("trips"))
-    numbered = per_base.withColumn("_n", base_number("dispatching_base_num"))
-    return numbered.select("dispatching_base_num", label_from_number("_n").alias("base_label"), "trips")
+    return per_base.select("dispatching_base_num", python_udf(base_label)("dispatching_base_num").alias("base_label"),
+                           "trips")
 
 
 # ---------------------------------------------------------------------------

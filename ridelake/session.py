@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     # Event times from epoch milliseconds are read as UTC wall-clock times.
     "spark.sql.session.timeZone": "UTC",
+    # Casts that fail, and reads outside an array, raise an error instead of giving NULL.
+    "spark.sql.ansi.enabled": "true",
     # Runtime re-planning: coalesce small shuffles, split skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -62,6 +64,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/ridelake/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def open_namespace(spark: SparkSession, name: str) -> str:
+    """The catalog namespace ``name``, created below the work folder if it does not exist yet."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION '{run_dir(spark, name)}/{name}.db'")
+    return name
+
+
 def run_namespace(spark: SparkSession, job: str, location: str) -> str:
     """Create a catalog namespace for one run, stored below ``location``."""
     name = f"{job}_{uuid.uuid4().hex[:8]}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,10 +70,22 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str =
     return reader.parquet(source.folder).filter(F.col("topic") == source.topic)
 
 
+def is_json_object(value: str) -> Column:
+    """Whether a column's text is exactly one valid JSON object; NULL is not.
+
+    Spark's readers stop after the first object and accept single quotes, so the
+    text is also read as the only element of a list, and by the strict parser.
+    """
+    text = F.col(value)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed trip events, one per message, with a status of ok, no_event_time or corrupt."""
     value = F.col("msg_value")
-    is_object = F.json_object_keys(value).isNotNull()
+    is_object = is_json_object("msg_value")
     parsed = F.from_json(value, MESSAGE_FIELDS)
     rows = messages.select("msg_id", "topic", is_object.alias("_object"), parsed.alias("m"))
 
@@ -98,7 +110,7 @@ def green_trip_texts(messages: DataFrame) -> DataFrame:
     """green-trips JSON objects with pickup and dropoff kept as the text sent."""
     value = F.col("msg_value")
     schema = T.StructType([f for f in MESSAGE_FIELDS.fields if f.name != "tpep_pickup_datetime"])
-    parsed = messages.filter(F.json_object_keys(value).isNotNull()).select(F.from_json(value, schema).alias("m"))
+    parsed = messages.filter(is_json_object("msg_value")).select(F.from_json(value, schema).alias("m"))
     return parsed.select(
         F.col("m.lpep_pickup_datetime").alias("pickup_datetime"),
         F.col("m.lpep_dropoff_datetime").alias("dropoff_datetime"),

@@ -76,10 +76,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_catalog_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
-    """A table by name, optionally inside ``namespace``."""
-    return spark.read.table(f"`{namespace}`.`{name}`" if namespace else name)
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    A declared column that the files lack is an error; read with the schema
+    alone it would be NULL in every row.
+    """
+    path = table_path(data_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in SCHEMAS[name].fieldNames() if c not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the declared column{'s' * (len(missing) > 1)} {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

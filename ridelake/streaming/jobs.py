@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import format_wall_clock
-from ridelake.session import configure, run_dir
+from ridelake.operators.tables import store_table
+from ridelake.session import configure, run_dir, run_namespace
 from ridelake.sources.messages import (
     GREEN_TRIPS,
     RIDES,
     TopicSource,
     decode_messages,
     green_trip_texts,
+    is_json_object,
 )
 from ridelake.sources.tables import read_table
-from ridelake.streaming.sinks import KeyedParquetSink, run_to_end
+from ridelake.streaming.sinks import KeyedParquetSink, RunTotals, run_to_end
 from ridelake.streaming.windows import (
     chunked_session_counts,
     session_counts,
@@ -48,8 +50,9 @@ class StreamTarget:
 
 
 def captured_topic(data_dir: str, topic: str, max_files_per_trigger: int | None = None) -> TopicSource:
-    """A topic captured as ``ride_messages`` Parquet files in ``data_dir``."""
-    return TopicSource(topic=topic, folder=data_dir, file_pattern="ride_messages*.parquet",
+    """A topic captured as the table ``ride_messages`` in ``data_dir``: one Parquet file, or a folder of them."""
+    # A pattern may match a file as well as a folder; a plain path to a stream must be a folder.
+    return TopicSource(topic=topic, folder=f"{data_dir.rstrip('/')}/ride_messages*.parquet",
                        max_files_per_trigger=max_files_per_trigger)
 
 
@@ -75,9 +78,15 @@ def run_pass_through(spark: SparkSession, source: TopicSource, target: StreamTar
 
 def run_green_to_table(spark: SparkSession, source: TopicSource, target: StreamTarget,
                        available_now: bool = True) -> DataFrame:
-    """Append every green-trips JSON object to a table, times kept as the text sent."""
+    """Append every green-trips JSON object to a table, times kept as the text sent.
+
+    Corrupt messages are appended, as sent, to the table ``<sink>_corrupt``.
+    """
     from ridelake.sources.messages import read_topic_stream
     configure(spark)
+    refused = read_topic_stream(spark, source).filter(~is_json_object("msg_value"))
+    run_to_end(refused.writeStream.format("parquet").option("path", f"{target.sink}_corrupt")
+               .option("checkpointLocation", f"{target.checkpoint}_corrupt").outputMode("append"), available_now)
     rows = green_trip_texts(read_topic_stream(spark, source))
     writer = (rows.writeStream.format("parquet").option("path", target.sink)
               .option("checkpointLocation", target.checkpoint).outputMode("append"))
@@ -92,7 +101,7 @@ def run_windowed(spark: SparkSession, source: TopicSource, target: StreamTarget,
     writer = (result.writeStream.outputMode("append").foreachBatch(sink.upsert)
               .option("checkpointLocation", target.checkpoint))
     query = run_to_end(writer, available_now)
-    return sink.read(spark), query
+    return sink.read(spark, result.schema), query
 
 
 def window_revenue_stream(spark: SparkSession, source: TopicSource, size: str = "5 minutes") -> DataFrame:
@@ -107,18 +116,12 @@ def run_window_revenue(spark: SparkSession, source: TopicSource, target: StreamT
                         ["window_start", "PULocationID"], "window_start", available_now)
 
 
-def late_drop_summary(query) -> dict:
-    """Micro-batches run, rows read and the final watermark of a run, from its progress reports."""
+def late_drop_summary(totals: RunTotals) -> dict:
+    """Micro-batches run, rows read and the final watermark of a finished run."""
     import datetime as dt
-    rows_in = batches = 0
-    watermark = None
-    for progress in query.recentProgress:
-        batches += 1
-        rows_in += progress.get("numInputRows", 0) or 0
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            watermark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
-    return {"batches": batches, "input_rows": rows_in, "watermark": watermark}
+    mark = totals.watermark
+    watermark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None) if mark else None
+    return {"batches": len(totals.batches), "input_rows": sum(totals.batches.values()), "watermark": watermark}
 
 
 def dropped_late_events(events: DataFrame, sink: DataFrame, size: str, watermark) -> DataFrame:
@@ -147,7 +150,11 @@ def dropped_late_events(events: DataFrame, sink: DataFrame, size: str, watermark
 # ---------------------------------------------------------------------------
 
 def ride_message_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_table(configure(spark), data_dir, "ride_messages"))
+    """Every message decoded; corrupt ones are also stored, as sent, in a table of their own."""
+    messages = read_table(configure(spark), data_dir, "ride_messages")
+    corrupt = messages.filter(~is_json_object("msg_value"))
+    store_table(corrupt, f"{run_namespace(spark, 'messages', run_dir(spark, 'messages'))}.corrupt_messages")
+    return decode_messages(messages)
 
 
 def ride_stream_pass_through_job(spark: SparkSession, data_dir: str) -> DataFrame:

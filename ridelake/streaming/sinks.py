@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.types import StructType
 
-from ridelake.operators.tables import upsert_partitioned
+from ridelake.operators.tables import read_partitioned, upsert_partitioned
 
 
 class KeyedParquetSink:
@@ -23,7 +26,6 @@ class KeyedParquetSink:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.time_key = time_key
-        self.staging = f"{self.path}_staging"
 
     def upsert(self, batch: DataFrame, epoch_id: int | None = None) -> None:
         # The batch is read several times below; keep it so the stateful plan behind
@@ -33,13 +35,50 @@ class KeyedParquetSink:
             if batch.isEmpty():
                 return
             rows = batch.withColumn("_day", F.to_date(self.time_key))
-            upsert_partitioned(batch.sparkSession, self.path, rows, self.keys, ["_day"],
-                               f"{self.staging}/{epoch_id if epoch_id is not None else 'batch'}-{uuid.uuid4().hex[:8]}")
+            upsert_partitioned(batch.sparkSession, self.path, rows, self.keys, ["_day"], f"{self.path}_staging")
         finally:
             batch.unpersist()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("_day")
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The stored rows; an empty table of ``schema`` before the first row is written."""
+        stored = read_partitioned(spark, self.path)
+        return spark.createDataFrame([], schema) if stored is None else stored.drop("_day")
+
+
+class RunTotals(StreamingQueryListener):
+    """Micro-batches, input rows and the latest watermark of a streaming query, added up as it runs."""
+
+    def __init__(self):
+        self.batches: dict[int, int] = {}
+        self.watermark: str | None = None
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        self.batches[progress.batchId] = max(progress.numInputRows, self.batches.get(progress.batchId, 0))
+        self.watermark = max(filter(None, (progress.eventTime.get("watermark"), self.watermark)), default=None)
+
+    def onQueryTerminated(self, event):
+        self.ended.set()
+
+
+@contextmanager
+def run_totals(spark: SparkSession) -> Iterator[RunTotals]:
+    """Totals of the one query that runs to its end inside the ``with`` block; complete after it."""
+    totals = RunTotals()
+    spark.streams.addListener(totals)
+    try:
+        yield totals
+        if not totals.ended.wait(timeout=60):
+            raise TimeoutError("the streaming query sent no final report")
+    finally:
+        spark.streams.removeListener(totals)
 
 
 def run_to_end(writer, available_now: bool = True, processing_time: str | None = None):

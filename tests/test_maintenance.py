@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import os
 import uuid
@@ -10,7 +11,7 @@ from ridelake.operators.tables import DuplicateKeys, RowsOutsideSlice, replace_s
 from ridelake.plans import batch, ingest
 from ridelake.plans import maintenance as mt
 from ridelake.plans import models
-from ridelake.sources.tables import GREEN_TRIPS
+from ridelake.sources.tables import GREEN_TRIPS, read_table
 
 
 def _table(spark, scratch_dir):
@@ -108,3 +109,62 @@ def test_upsert_reads_only_touched_partitions(spark, scratch_dir):
     files = {r[0] for r in old.select(F.col("_metadata.file_path")).distinct().collect()}
     assert files and all("/p=3/" in f or "/p=7/" in f for f in files)
     assert old.count() == 200
+
+
+def test_upsert_keeps_null_partition_rows(spark, scratch_dir):
+    from ridelake.operators.tables import upsert_partitioned
+    # Made-up table: one day has no date, and more than two thousand days are touched.
+    path = f"{scratch_dir}/days"
+    day = F.when(F.col("id") > 0, F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int")))
+    rows = spark.range(2101).select("id", day.alias("day"), F.lit("old").alias("v"))
+    rows = rows.unionByName(spark.createDataFrame([(9999, None, "old")], "id long, day date, v string"))
+    upsert_partitioned(spark, path, rows.coalesce(1), ["id"], ["day"], f"{scratch_dir}/staging")
+    updates = rows.filter("id < 2101").withColumn("v", F.lit("new"))
+    out = upsert_partitioned(spark, path, updates.coalesce(1), ["id"], ["day"], f"{scratch_dir}/staging")
+    assert {r.v: r["count"] for r in out.groupBy("v").count().collect()} == {"new": 2101, "old": 1}
+    assert [f for f in os.listdir(scratch_dir)] == ["days"]
+
+
+def test_rewrite_touches_only_changed_partitions(spark, scratch_dir):
+    from ridelake.operators.tables import replace_partitions
+    # Made-up table of five partitions; one loses all of its rows.
+    path = f"{scratch_dir}/parts"
+    spark.range(50).select((F.col("id") % 5).alias("p"), "id").write.partitionBy("p").parquet(path)
+    stored = spark.read.parquet(path)
+    old = stored.filter("p IN (1, 2)")
+    new = spark.createDataFrame([(1, 1000)], "p long, id long").select("id", "p")
+    untouched = set(os.listdir(f"{path}/p=3"))
+    replace_partitions(new, path, ["p"], old)
+    left = {r.p: r["count"] for r in spark.read.parquet(path).groupBy("p").count().collect()}
+    assert left == {0: 10, 1: 1, 3: 10, 4: 10}
+    assert set(os.listdir(f"{path}/p=3")) == untouched
+
+
+def test_backfill_clears_months_without_rows(spark, scratch_dir):
+    from ridelake.plans.layout import backfill_months
+    # Made-up trips of three months; a correction later removes those of February.
+    trips = spark.createDataFrame([(i, dt.datetime(2024, 1 + i % 3, 5)) for i in range(9)], "id long, pickup timestamp_ntz")
+    target = f"{scratch_dir}/months"
+    backfill_months(spark, {"green": (trips, "pickup")}, target, "2024-01", "2024-03")
+    out = backfill_months(spark, {"green": (trips.filter("month(pickup) <> 2"), "pickup")}, target, "2024-01", "2024-02")
+    assert {(r.month, r.rows) for r in out.collect()} == {(1, 3)}
+    assert spark.read.parquet(target).count() == 6
+
+
+def test_appends_around_an_added_column(spark, scratch_dir):
+    path = f"{scratch_dir}/wide"
+    for i, columns in enumerate((["id"], ["id", "note"], ["id"], ["id", "note"], ["id"])):
+        row = spark.range(i, i + 1).select("id", F.lit("x").alias("note")).select(*columns)
+        if i:
+            out = mt.append_with_new_columns(spark, path, row)
+        else:
+            row.write.parquet(path)
+    assert out.columns == ["id", "note"]
+    assert {r.id: r.note for r in out.collect()} == {0: None, 1: "x", 2: None, 3: "x", 4: None}
+
+
+def test_missing_column_is_an_error(spark, scratch_dir, sf0001):
+    yellow = read_table(spark, sf0001, "yellow_trips")
+    yellow.withColumnRenamed("VendorID", "vendor").write.parquet(f"{scratch_dir}/yellow_trips.parquet")
+    with pytest.raises(ValueError, match="VendorID"):
+        read_table(spark, scratch_dir, "yellow_trips")

@@ -20,3 +20,10 @@ def test_predictions_match_exact_least_squares(spark, sf001):
     got = np.array([r.predicted_tip for r in out])
     assert len(out) > 0
     assert np.all(np.abs(got - exact) <= np.maximum(1e-4, 1e-4 * np.abs(exact)))
+
+
+def test_every_trip_of_the_year_gets_a_prediction(spark, odd):
+    # The trips of this table often lack a tip.
+    where = TRAIN_SQL.replace("2024-", "2025-").replace("2023-", "2024-").replace(" AND tip_amount IS NOT NULL", "")
+    expected = duckdb_over(odd).execute(f"SELECT count(*) FROM ({where})").fetchall()[0][0]
+    assert ml.tip_regression_job(spark, odd).count() == expected > 8_900

@@ -75,11 +75,13 @@ def test_freshness_grades(spark):
     assert [r.status for r in rows] == ["pass", "warn", "error"]
 
 
-def test_build_publishes_every_model(spark, sf0001):
-    tables = build.publish_models(spark, sf0001)
-    build.run_checks(tables, fail=False)
-    stored = {t.name for t in spark.catalog.listTables(tables.namespace) if not t.isTemporary}
-    assert {"trips_clean", "dim_zones", "fct_trips", "dim_vendors", "monthly_zone_revenue",
-            "check_report"} <= stored
-    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
-    assert {f"{tables.namespace}_{m}" for m in ("stg_green", "stg_yellow", "stg_fhv")} <= views
+def test_later_run_finds_every_model_by_name(spark, sf0001):
+    built = build.publish_models(spark, sf0001, "published_models")
+    build.run_checks(built, fail=False)
+    # A rerun replaces the tables.
+    build.publish_models(spark, sf0001, "published_models")
+    counts = {name: spark.read.table(f"published_models.{name}").count() for name in (
+        "stg_green", "stg_yellow", "stg_fhv", "trips_unioned", "trips_clean", "dim_zones", "fct_trips",
+        "dim_vendors", "monthly_zone_revenue", "check_report")}
+    assert counts["stg_green"] + counts["stg_yellow"] == counts["trips_unioned"] > counts["trips_clean"] > 0
+    assert counts["check_report"] == 34 and counts["monthly_zone_revenue"] > 0

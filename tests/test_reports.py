@@ -48,20 +48,12 @@ def test_preview_is_a_sub_multiset(spark, sf001):
 
 
 def test_base_label_examples(spark):
-    from ridelake.functions.labels import base_label
-    # Made-up base numbers covering each prefix, padding and invalid text.
-    df = spark.createDataFrame([("B02884",), ("B00021",), ("B05000",), ("B",), ("Bx12",), (None,)], "b string")
-    got = [row[0] for row in df.select(base_label("b")).collect()]
-    assert got == ["s/b44", "s/015", "e/1388", None, None, None]
-
-
-def test_python_udf_agrees_with_native_label(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from ridelake.functions.labels import base_label, base_label_python, python_udf
-    hv = spark.read.parquet(f"{sf001}/hvfhv_trips.parquet").select("dispatching_base_num").distinct()
-    # Made-up odd values next to the real bases.
-    odd = spark.createDataFrame([("B",), ("Bx1",), ("B0000000000000000000001",), ("B1234567890123456789",), (None,), ("B00021",)], "dispatching_base_num string")
-    both = hv.unionByName(odd).select("dispatching_base_num", base_label("dispatching_base_num").alias("native"),
-                                      python_udf(base_label_python)("dispatching_base_num").alias("udf"))
-    assert both.filter(~F.col("native").eqNullSafe(F.col("udf"))).count() == 0
+    from ridelake.functions.labels import base_label, python_udf
+    # Made-up base numbers covering each prefix, padding, any length and invalid text.
+    long_number = 1234567890123456789012345
+    df = spark.createDataFrame([("B02884",), ("B00021",), ("B05000",), ("B",), ("Bx12",), (None,),
+                                (f"B{long_number}",), ("B" + "7" * 9000,)], "b string")
+    got = [row[0] for row in df.select(python_udf(base_label)("b")).collect()]
+    prefix = "s/" if long_number % 7 == 0 else "a/" if long_number % 3 == 0 else "e/"
+    assert got[:7] == ["s/b44", "s/015", "e/1388", None, None, None, f"{prefix}{long_number:x}"]
+    assert got[7].startswith("s/") and len(got[7]) > 7000

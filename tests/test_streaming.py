@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from ridelake.sources.tables import read_table
 from ridelake.sources.messages import decode_messages
 from ridelake.streaming import jobs as j
+from ridelake.streaming.sinks import run_totals
 from ridelake.streaming.windows import session_counts, trip_events, window_counts
 from tests.compare import assert_same_rows
 
@@ -143,10 +144,11 @@ def test_late_event_counts_while_window_open_and_drops_after(spark, scratch_dir)
         spark.createDataFrame(rows, RIDE_MESSAGES).coalesce(1).write.parquet(f"{topic}/{i:04d}")
     source = TopicSource(topic="rides", folder=f"{topic}/*", max_files_per_trigger=1)
     target = j.StreamTarget(f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
-    sink, query = j.run_window_revenue(spark, source, target)
+    with run_totals(spark) as totals:
+        sink, _ = j.run_window_revenue(spark, source, target)
     counts = {(r.window_start.minute, r.num_trips) for r in sink.collect()}
     assert counts == {(0, 2), (5, 1), (10, 2), (30, 1)}
-    summary = j.late_drop_summary(query)
+    summary = j.late_drop_summary(totals)
     events = spark.read.schema(RIDE_MESSAGES).parquet(f"{topic}/*")
     from ridelake.streaming.windows import trip_events
     report = j.dropped_late_events(trip_events(decode_messages(events), "rides"), sink, "5 minutes",
@@ -166,3 +168,27 @@ def test_publish_writes_nan_and_null_as_null(spark):
     msg = json.loads(j.green_messages(green).collect()[0].msg_value)
     assert msg["passenger_count"] is None and msg["tip_amount"] is None
     assert msg["lpep_pickup_datetime"] == "2024-10-01 08:00:05" and len(msg) == 8
+
+
+def test_topic_stored_as_a_folder(spark, sf0001, scratch_dir):
+    messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    messages.repartition(5).write.parquet(f"{scratch_dir}/ride_messages.parquet")
+    for job in (j.ride_stream_pass_through_job, j.green_stream_to_table_job):
+        one, many = job(spark, sf0001), job(spark, scratch_dir)
+        assert one.count() > 0 and one.exceptAll(many).count() == many.exceptAll(one).count() == 0
+
+
+def test_stream_without_closed_window_is_empty(spark, sf0001, scratch_dir):
+    messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    messages.filter("topic = 'rides'").limit(1).write.parquet(f"{scratch_dir}/ride_messages.parquet")
+    found = j.ride_stream_window_revenue_job(spark, scratch_dir)
+    assert found.columns[:2] == ["window_start", "PULocationID"] and found.count() == 0
+
+
+def test_only_single_json_objects_are_accepted(spark):
+    from ridelake.sources.messages import is_json_object
+    # Made-up message values.
+    good = ['{"a":1}', ' {"a": {"b": [1, "}"]}} ', "{}"]
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":', "[1]", "1", "null", "", None, '"x"']
+    df = spark.createDataFrame([(v,) for v in good + bad], "v string")
+    assert [r[0] for r in df.select(is_json_object("v")).collect()] == [True] * len(good) + [False] * len(bad)
