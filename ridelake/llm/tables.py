@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.tables import stage
-from ridelake.session import run_dir
+from ridelake.session import configure, run_dir
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return configure(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def remainder(key: str, modulus: int) -> Column:
