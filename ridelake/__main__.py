@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans import api, batch, build, layout, maintenance, ml, models, quality, reports
+from ridelake.plans import api, audit, batch, build, hvfhv, layout, maintenance, ml, models, quality, reports
 from ridelake.streaming import jobs as streams
 
 JOBS = {
@@ -36,6 +36,10 @@ JOBS = {
     "source_freshness": quality.source_freshness_job,
     "trip_expectations": quality.trip_expectations_job,
     "copy_count_reconcile": quality.copy_count_reconcile_job,
+    "trip_duplicate_audit": audit.trip_duplicate_audit_job,
+    "fact_late_rows": audit.fact_late_rows_job,
+    "borough_flow_sql": build.borough_flow_sql_job,
+    "hvfhv_medallion_build": hvfhv.hvfhv_medallion_build_job,
     "short_trip_count": reports.short_trip_count_job,
     "longest_trip": reports.longest_trip_job,
     "pickup_zone_revenue_day": reports.pickup_zone_revenue_day_job,
@@ -77,6 +81,7 @@ JOBS = {
     "monthly_backfill": layout.monthly_backfill_job,
     "trip_update_delete": maintenance.trip_update_delete_job,
     "ride_message_decode": streams.ride_message_decode_job,
+    "message_rejects": streams.message_rejects_job,
     "ride_stream_pass_through": streams.ride_stream_pass_through_job,
     "ride_stream_window_revenue": streams.ride_stream_window_revenue_job,
     "ride_stream_hourly_revenue": streams.ride_stream_hourly_revenue_job,

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import quality as q
 from ridelake.operators.quality import QualityCheckFailed, enforce_contract
+from ridelake.operators.sql import sql_over
 from ridelake.operators.tables import store_table
 from ridelake.plans import models as m
 from ridelake.session import configure, open_namespace
-from ridelake.sources.tables import read_table
+from ridelake.sources.tables import read_catalog_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -129,6 +130,33 @@ def trip_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(publish_models(spark, data_dir, "trip_checks"), fail=False)
 
 
+BOROUGH_FLOW = """
+SELECT service_type, pickup_borough, dropoff_borough, count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_amount,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_trip_minutes
+FROM {fct_trips} GROUP BY service_type, pickup_borough, dropoff_borough
+"""
+
+
+def report_over(spark: SparkSession, query: str, namespace: str, *tables: str) -> DataFrame:
+    """Run a caller's SQL over models that an earlier run published in ``namespace``.
+
+    The text names each table as ``{table}``. An unknown table or column is refused.
+    """
+    return sql_over(spark, query, **{t: read_catalog_table(spark, t, namespace) for t in tables})
+
+
+def borough_flow_sql_job(spark: SparkSession, data_dir: str, query: str = BOROUGH_FLOW) -> DataFrame:
+    """Publish the trip fact, then run ``query`` over it by name: trips and revenue between boroughs."""
+    configure(spark)
+    namespace = open_namespace(spark, "borough_flow")
+    store_table(m.build_fact(spark, data_dir), f"{namespace}.fct_trips")
+    return report_over(spark, query, namespace, "fct_trips")
+
+
+BOROUGH_FLOW_SQL = m.model_sql("fct_trips", BOROUGH_FLOW.format(fct_trips="fct_trips"))
+
+
 # ---------------------------------------------------------------------------
 # The check report in DuckDB SQL, one SELECT per declared check
 # ---------------------------------------------------------------------------

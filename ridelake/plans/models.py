@@ -304,20 +304,18 @@ SELECT vendor_id, 'Yellow', rate_code_id, pickup_location_id, dropoff_location_i
 _KEY_SQL = ("md5(concat_ws('-', " + ", ".join(
     f"coalesce(CAST({c} AS VARCHAR), '_ridelake_null_')" for c in TRIP_KEY) + "))")
 
-_CLEAN_COLUMNS = ["trip_id", *[c for c in UNIONED_COLUMNS], "payment_type_description"]
-_TIE_BREAK = [c for c in _CLEAN_COLUMNS if c not in TRIP_KEY and c != "dropoff_datetime"]
-
+# The least row of each trip, compared column by column: the earliest dropoff, then the remaining columns.
+_REST = ["dropoff_datetime", *[c for c in UNIONED_COLUMNS if c not in (*TRIP_KEY, "dropoff_datetime", "payment_type")],
+         "payment_type", "payment_type_description"]
+_REST_VALUES = {"payment_type": "coalesce(u.payment_type, 0)", "payment_type_description": "coalesce(p.description, 'Unknown')"}
 _CLEAN_BODY = f"""
-SELECT {', '.join(_CLEAN_COLUMNS)} FROM (
-  SELECT {_KEY_SQL} AS trip_id, {', '.join(c for c in UNIONED_COLUMNS if c != 'payment_type')},
-         coalesce(u.payment_type, 0) AS payment_type, coalesce(p.description, 'Unknown') AS payment_type_description
-  FROM trips_unioned u
-  LEFT JOIN (SELECT CAST(payment_type AS INTEGER) AS code, min(description) AS description
-             FROM payment_types WHERE payment_type IS NOT NULL GROUP BY 1) p
-    ON coalesce(u.payment_type, 0) = p.code
-) QUALIFY row_number() OVER (PARTITION BY {', '.join(TRIP_KEY)}
-                             ORDER BY dropoff_datetime ASC NULLS LAST,
-                                      {', '.join(c + ' ASC NULLS LAST' for c in _TIE_BREAK)}) = 1
+SELECT {_KEY_SQL} AS trip_id, {', '.join(TRIP_KEY)}, least_row.*
+FROM (SELECT {', '.join(TRIP_KEY)}, min(struct_pack({', '.join(f"{c} := {_REST_VALUES.get(c, 'u.' + c)}" for c in _REST)})) AS least_row
+      FROM trips_unioned u LEFT JOIN payment_names p ON coalesce(u.payment_type, 0) = p.code
+      GROUP BY {', '.join(TRIP_KEY)})
+"""
+_PAYMENT_NAMES = """
+SELECT CAST(payment_type AS INTEGER) AS code, min(description) AS description FROM payment_types GROUP BY 1
 """
 
 _ZONE_LOOKUP_SQL = """(SELECT location_id, r.borough, r.zone FROM (
@@ -354,7 +352,7 @@ FROM fct_trips GROUP BY 1, 2, 3
 
 _MODEL_CHAIN = [
     ("stg_green", STG_GREEN_SQL), ("stg_yellow", STG_YELLOW_SQL),
-    ("trips_unioned", _UNION_BODY), ("trips_clean", _CLEAN_BODY),
+    ("trips_unioned", _UNION_BODY), ("payment_names", _PAYMENT_NAMES), ("trips_clean", _CLEAN_BODY),
     ("fct_trips", _FACT_BODY), ("monthly_zone_revenue", _MART_BODY),
 ]
 
@@ -370,7 +368,8 @@ def model_sql(name: str, final: str | None = None) -> str:
 
 
 TRIPS_UNIONED_SQL = model_sql("trips_unioned")
-TRIPS_CLEAN_SQL = model_sql("trips_clean")
+TRIPS_CLEAN_SQL = model_sql("trips_clean", "SELECT trip_id, " + ", ".join(
+    c for c in UNIONED_COLUMNS if c != "payment_type") + ", payment_type, payment_type_description FROM trips_clean")
 FCT_TRIPS_SQL = model_sql("fct_trips")
 MONTHLY_ZONE_REVENUE_SQL = model_sql("monthly_zone_revenue")
 DIM_ZONES_SQL = "SELECT CAST(location_id AS BIGINT) AS location_id, borough, zone, service_zone FROM taxi_zones"

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Casts that fail, and reads outside an array, raise an error instead of giving NULL.
     "spark.sql.ansi.enabled": "true",
+    # Python workers get rows in batches of this size, so long texts do not fill their memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Runtime re-planning: coalesce small shuffles, split skewed join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -50,7 +50,7 @@ class TopicSource:
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str = "earliest") -> DataFrame:
-    """The topic as a streaming DataFrame with the captured-message columns."""
+    """The topic, or several named with commas, as a streaming DataFrame with the captured-message columns."""
     if source.bootstrap_servers:
         raw = (spark.readStream.format("kafka")
                .option("kafka.bootstrap.servers", source.bootstrap_servers)
@@ -67,7 +67,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str =
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     for key, value in source.options.items():
         reader = reader.option(key, value)
-    return reader.parquet(source.folder).filter(F.col("topic") == source.topic)
+    return reader.parquet(source.folder).filter(F.col("topic").isin(*source.topic.split(",")))
 
 
 def is_json_object(value: str) -> Column:
@@ -117,3 +117,31 @@ def green_trip_texts(messages: DataFrame) -> DataFrame:
         F.col("m.PULocationID").alias("PULocationID"), F.col("m.DOLocationID").alias("DOLocationID"),
         F.col("m.passenger_count").alias("passenger_count"), F.col("m.trip_distance").alias("trip_distance"),
         F.col("m.tip_amount").alias("tip_amount"), F.col("m.total_amount").alias("total_amount"))
+
+
+# The fields that each topic's messages have, in the order in which they are sent.
+TOPIC_FIELDS = {
+    RIDES: ["PULocationID", "DOLocationID", "trip_distance", "total_amount", "tpep_pickup_datetime"],
+    GREEN_TRIPS: ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID", "passenger_count",
+                  "trip_distance", "tip_amount", "total_amount"],
+}
+
+
+def refused_messages(messages: DataFrame) -> DataFrame:
+    """Messages that are not one JSON object with exactly their topic's fields, and why.
+
+    ``fields`` lists the missing names, or the unknown ones if none is missing.
+    """
+    expected = F.when(F.col("topic") == RIDES, F.array(*map(F.lit, TOPIC_FIELDS[RIDES]))).when(
+        F.col("topic") == GREEN_TRIPS, F.array(*map(F.lit, TOPIC_FIELDS[GREEN_TRIPS])))
+    names = F.json_object_keys("msg_value")
+    judged = messages.filter(F.col("topic").isin(*TOPIC_FIELDS)).select(
+        "msg_id", "topic", "msg_value", is_json_object("msg_value").alias("is_object"),
+        F.array_sort(F.array_except(expected, names)).alias("missing"),
+        F.array_sort(F.array_except(names, expected)).alias("unknown"))
+    reason = (F.when(~F.col("is_object"), "not_object").when(F.size("missing") > 0, "missing_field")
+              .when(F.size("unknown") > 0, "unknown_field"))
+    fields = F.when(F.col("reason") == "missing_field", F.array_join("missing", ",")).when(
+        F.col("reason") == "unknown_field", F.array_join("unknown", ","))
+    return judged.withColumn("reason", reason).filter("reason IS NOT NULL").select(
+        "msg_id", "topic", "reason", fields.alias("fields"), "msg_value")

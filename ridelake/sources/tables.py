@@ -58,6 +58,11 @@ API_PAGES = columns(
     "http_status INT, body STRING"
 )
 
+TRIP_ARRIVALS = columns(
+    "record_id BIGINT, loaded_at TIMESTAMP_NTZ, service_type STRING, VendorID INT, pickup_datetime TIMESTAMP_NTZ, "
+    "dropoff_datetime TIMESTAMP_NTZ, PULocationID INT, DOLocationID INT, total_amount DOUBLE"
+)
+
 SCHEMAS: dict[str, StructType] = {
     "yellow_trips": YELLOW_TRIPS,
     "green_trips": GREEN_TRIPS,
@@ -68,6 +73,7 @@ SCHEMAS: dict[str, StructType] = {
     "payment_types": PAYMENT_TYPES,
     "ride_messages": RIDE_MESSAGES,
     "api_pages": API_PAGES,
+    "trip_arrivals": TRIP_ARRIVALS,
 }
 
 
@@ -87,3 +93,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if missing:
         raise ValueError(f"{name} lacks the declared column{'s' * (len(missing) > 1)} {', '.join(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_catalog_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
+    """A table by name, optionally inside ``namespace``."""
+    return spark.read.table(f"`{namespace}`.`{name}`" if namespace else name)

@@ -94,6 +94,18 @@ def run_green_to_table(spark: SparkSession, source: TopicSource, target: StreamT
     return spark.read.parquet(target.sink)
 
 
+def run_message_rejects(spark: SparkSession, source: TopicSource, target: StreamTarget,
+                        available_now: bool = True) -> DataFrame:
+    """Append every message that a strict reader refuses to a side table, with the reason."""
+    from ridelake.sources.messages import read_topic_stream, refused_messages
+    configure(spark)
+    rows = refused_messages(read_topic_stream(spark, source))
+    writer = (rows.writeStream.format("parquet").option("path", target.sink)
+              .option("checkpointLocation", target.checkpoint).outputMode("append"))
+    run_to_end(writer, available_now)
+    return spark.read.schema(rows.schema).parquet(target.sink)
+
+
 def run_windowed(spark: SparkSession, source: TopicSource, target: StreamTarget, result: DataFrame,
                  keys: list[str], time_key: str, available_now: bool = True):
     """Write a watermarked window aggregate in append mode, upserting each batch by ``keys``."""
@@ -157,6 +169,11 @@ def ride_message_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(messages)
 
 
+def message_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_message_rejects(spark, captured_topic(data_dir, f"{RIDES},{GREEN_TRIPS}"),
+                               StreamTarget.new(spark, "message_rejects"))
+
+
 def ride_stream_pass_through_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pass_through(spark, captured_topic(data_dir, RIDES), StreamTarget.new(spark, "rides_pass_through"))
 
