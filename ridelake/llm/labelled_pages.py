@@ -1,7 +1,7 @@
 """Labelled pages that the main-text model learns from.
 
-The pages are made up. Each layout marks its main content with ``data-main``;
-filler of varying length takes the place of the words in braces.
+The pages are made up. Each layout marks its main content with ``data-main`` and
+parts of it that are not content with ``data-side``; filler of varying length takes the place of the words in braces.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import re
 
-MAIN_MARK = "data-main"
+MAIN_MARK, SIDE_MARK = "data-main", "data-side"
 
 LAYOUTS = (
     """<html><head><title>{few}</title></head><body><nav><ul><li><a href="/">{few}</a></li><li><a href="/b">{few}</a></li>
@@ -36,9 +36,10 @@ LAYOUTS = (
     <p>{few}</p></header><p>{many}</p><h2>{few}</h2><p>{many}</p></article></section>
     <aside class="widget"><p>{many}</p></aside><div role="alert" class="notice">{some}</div></body>""",
     """<body><article data-main><h1>{few}</h1><p>{few}</p></article><footer>{some}</footer></body>""",
-    """<body><nav><ul><li><a href="/a">{few}</a><li><a href="/b">{few}</a></ul></nav><article><div data-main><h1>{few}</h1>
-    <p>{many}</div><aside class="promo"><p>{some}</p></aside><div data-main><p>{many}</p></div><div class="comments">
-    <p>{many}</p><p>{some}</p></div><form><p>{some}</p></form><footer>{few}</footer></article></body>""",
+    """<body><nav><ul><li><a href="/a">{few}</a><li><a href="/b">{few}</a></ul></nav><article data-main><div><h1>{few}</h1>
+    <p>{many}</div><aside class="promo" data-side><p>{some}</p></aside><div><p>{many}</p></div>
+    <div class="comments" data-side><p>{many}</p><p>{some}</p></div><form data-side><p>{some}</p></form>
+    <footer data-side>{few}</footer></article></body>""",
     """<body><div class="topbar">{some}</div><div class="wrap"><div class="ads">{many}</div><div class="story" data-main>
     <p>{many}</p><p>{some}</p><p>{many}</p></div></div><div class="legal copyright"><p>{many}</p></div></body>""",
     """<body><article data-main><h1>{few}</h1><p>{many}</p><ol><li>{many}</li><li>{some}</li></ol></article>

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ridelake.llm.labelled_pages import MAIN_MARK, labelled_pages
+from ridelake.llm.labelled_pages import MAIN_MARK, SIDE_MARK, labelled_pages
 from ridelake.llm.tables import read_corpus
 
 BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
@@ -87,7 +87,7 @@ class PageTree(HTMLParser):
             node = len(self.tag)
             self.tag.append(tag)
             self.names.append(frozenset(_NAME.findall(names)))
-            self.main.append(MAIN_MARK in found)
+            self.main.append(SIDE_MARK not in found and (MAIN_MARK in found or self.main[self.parent[-1]]))
             self.words.append(0)
             self.link_words.append(0)
             self.stops.append(0)
@@ -215,14 +215,12 @@ class TreeModel:
     def fit(self, pages: list[str], rounds: int = 150, rate: float = 1.0, decay: float = 0.002) -> TreeModel:
         """Maximum likelihood: move expected features and state pairs towards those of the labelled trees.
 
-        A node is content if it or an element around it bears the mark.
+        A node is content if the nearest mark, on it or an element around it, says so.
         """
         known = []
         for html in pages:
             tree = PageTree(html)
-            state = np.zeros(len(tree.tag), dtype=int)
-            for node in range(1, len(state)):
-                state[node] = tree.main[node] or state[tree.parent[node]]
+            state = np.array(tree.main, dtype=int)
             x, seen = tree.features(), np.zeros((2, 2, 2))
             kinds = x[1:, SETS_APART].any(axis=1).astype(int)
             np.add.at(seen, (kinds, state[np.array(tree.parent[1:], dtype=int)], state[1:]), 1)

@@ -49,8 +49,8 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
     breaks = texts.data == 0x0A
     starts = np.union1d(np.flatnonzero(breaks) + 1, texts.ends[:-1])
     starts = starts[starts < len(texts.data)]
-    ends = np.append(starts[1:], len(texts.data))
-    ends = np.where(breaks[ends - 1], ends - 1, ends) if len(ends) else ends
+    ends = np.append(starts, len(texts.data))[1:]
+    ends = ends - breaks[ends - 1]
     holds_word = np.searchsorted(texts.words[0], ends) > np.searchsorted(texts.words[0], starts)
     starts, ends = starts[holds_word], ends[holds_word]
     owner = np.searchsorted(texts.ends, starts, "right") - 1

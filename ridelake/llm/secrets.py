@@ -131,13 +131,14 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
 
 
-def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, keep: list[str] | None = None) -> DataFrame:
-    """Add ``secrets``, all matches as (start, number of the rule, end, kind) in order, to every document.
+def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, keep: list[str] | None = None,
+                 name: str = "secrets") -> DataFrame:
+    """Add the column ``name``, all matches as (start, number of the rule, end, kind) in order, to every document.
 
     A null or empty text has none. Repeated rows are searched alike. An input
-    column named ``secrets`` is replaced.
+    column of that name is replaced.
     """
-    kept = [c for c in (documents.columns if keep is None else keep) if c != "secrets"]
+    kept = [c for c in (documents.columns if keep is None else keep) if c != name]
     found = stored(candidates(documents, rules), "secrets").withColumnRenamed("kinds", "_kinds")
     text = F.coalesce(F.col("_text"), F.lit(""))
     source = documents.select(*[f"`{c}`" for c in kept], F.col("text").cast("string").alias("_text"), *text_key())
@@ -148,7 +149,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, keep: li
         if trigram_query(rule.pattern):
             spans = F.when(F.array_contains("_kinds", rule.kind), spans)
         parts.append(F.coalesce(spans, F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")))
-    return joined.select(*[f"`{c}`" for c in kept], F.array_sort(F.concat(*parts)).alias("secrets"))
+    return joined.select(*[f"`{c}`" for c in kept], F.array_sort(F.concat(*parts)).alias(name))
 
 
 def redact(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
@@ -161,10 +162,10 @@ def redact(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.concat(done["text"], F.when(new, F.concat(before, F.lit(mark))).otherwise("")).alias("text"))
 
-    clean = F.aggregate("secrets", start, add, lambda d: F.concat(d["text"], F.substring(
+    clean = F.aggregate("_secrets", start, add, lambda d: F.concat(d["text"], F.substring(
         F.col("text"), d["at"] + 1, F.length("text"))))
-    changed = find_secrets(documents, rules).withColumn(
-        "text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+    changed = find_secrets(documents, rules, name="_secrets").withColumn(
+        "text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return changed.select(*[f"`{c}`" for c in documents.columns])
