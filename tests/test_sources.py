@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.sql import sql_over
 from ridelake.plans.layout import with_range_bucket
 from ridelake.sources.api import ride_records
-from ridelake.sources.http import fetch_pages
+from ridelake.sources.http import failed_runs, fetch_pages, page_request
 
 
 def test_fetch_pages_until_first_empty(spark, scratch_dir):
@@ -19,18 +19,31 @@ def test_fetch_pages_until_first_empty(spark, scratch_dir):
                                       "Tip_Amt": float(page)}]
         with open(os.path.join(site, f"page{page}.json"), "w") as out:
             json.dump(body, out)
-    landed = fetch_pages(spark, "file://" + site + "/page{page}.json", os.path.join(scratch_dir, "landed"), wave=2)
-    assert sorted(r.page_no for r in landed.collect()) == [1, 2, 3, 4]
-    pages = landed.select(F.lit(1).cast("bigint").alias("page_id"), F.lit("rides").alias("resource"),
-                          F.lit(1).cast("bigint").alias("run_id"), "page_no", "http_status", "body")
+    runs = spark.createDataFrame([(1, {}), (2, {})], "run_id long, params map<string,string>")
+    for _ in range(2):
+        landed = fetch_pages(runs, "file://" + site + "/page{page}.json", os.path.join(scratch_dir, "landed"))
+        assert sorted((r.run_id, r.page_no) for r in landed.collect()) == [(i, p) for i in (1, 2) for p in range(1, 5)]
+    pages = landed.filter("run_id = 1").select(
+        F.lit(1).cast("bigint").alias("page_id"), F.lit("rides").alias("resource"), "run_id", "page_no",
+        F.lit(200).alias("http_status"), "body")
     records = ride_records(pages)
     assert sorted(r.tip_amt for r in records.collect()) == [1.0, 2.0, 3.0]
 
 
-def test_missing_page_is_a_failed_fetch(spark, scratch_dir):
-    landed = fetch_pages(spark, "file://" + scratch_dir + "/none{page}.json", os.path.join(scratch_dir, "l"),
-                         wave=2, max_pages=2, retries=0)
-    assert {r.http_status for r in landed.collect()} != {200}
+def test_missing_page_is_reported_until_it_is_there(spark, scratch_dir):
+    runs = spark.createDataFrame([(7, {})], "run_id long, params map<string,string>")
+    url, landing = "file://" + scratch_dir + "/p{page}.json", os.path.join(scratch_dir, "landed")
+    assert [(r.run_id, r.page_no) for r in failed_runs(fetch_pages(runs, url, landing, pause=0)).collect()] == [(7, 1)]
+    with open(os.path.join(scratch_dir, "p1.json"), "w") as out:
+        out.write("[]")
+    landed = fetch_pages(runs, url, landing, pause=0)
+    assert [r.outcome for r in landed.collect()] == ["empty"] and failed_runs(landed).count() == 0
+
+
+def test_requests_carry_parameters_and_headers():
+    request = page_request("https://api.example/rides?v=1", 3, {"offset": "{page}", "q": "a b"}, {"X-Key": "made-up"})
+    assert request.full_url == "https://api.example/rides?v=1&offset=3&q=a+b"
+    assert request.get_header("X-key") == "made-up"
 
 
 def test_sql_over_frames(spark):
