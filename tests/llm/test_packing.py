@@ -43,6 +43,7 @@ def test_every_id_is_packed_once(spark, odd, tokenizer):
 
 
 def test_odd_texts_and_equal_lengths(spark, tokenizer):
+    # Made-up texts.
     texts = {i: t for i, t in enumerate([None, "", " ", "\n\n  \n", "don't stop", "1234567 x  y\tz", "<|endoftext|>",
                                          "x" * 30_000, " " * 5_000, "été 漢字 🙂 " * 500, "a b c d e f g " * 40])}
     texts |= {100 + i: "the same words again and again " * 13 for i in range(60)}

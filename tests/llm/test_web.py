@@ -100,6 +100,7 @@ def test_labelled_content_is_found():
 
 def test_broken_markup():
     model = main_text.TreeModel().fit(labelled_pages(), rounds=60)
+    # A made-up page with unclosed, crossed and stray tags.
     text = "One long sentence, with words that matter to the reader, and then another one. " * 3
     page = (f"<article><p>{text}&amp; more<p>b&nbsp;c<br>d <b>e<i>f</b>g</i><script>if (a<b) '</p>'</script><!-- x --></article>"
             "<footer>&copy; site</footer></div></p>")
