@@ -84,6 +84,7 @@ JOBS = {
     "message_rejects": streams.message_rejects_job,
     "ride_stream_pass_through": streams.ride_stream_pass_through_job,
     "ride_stream_window_revenue": streams.ride_stream_window_revenue_job,
+    "ride_stream_late_correction": streams.ride_stream_late_correction_job,
     "ride_stream_hourly_revenue": streams.ride_stream_hourly_revenue_job,
     "green_trips_publish": streams.green_trips_publish_job,
     "green_stream_to_table": streams.green_stream_to_table_job,

@@ -107,10 +107,14 @@ def run_message_rejects(spark: SparkSession, source: TopicSource, target: Stream
 
 
 def run_windowed(spark: SparkSession, source: TopicSource, target: StreamTarget, result: DataFrame,
-                 keys: list[str], time_key: str, available_now: bool = True):
-    """Write a watermarked window aggregate in append mode, upserting each batch by ``keys``."""
+                 keys: list[str], time_key: str, available_now: bool = True, mode: str = "append"):
+    """Write a window aggregate, upserting each batch by ``keys``.
+
+    In ``append`` mode windows are written once, when the watermark closes them;
+    in ``update`` mode whenever their totals change.
+    """
     sink = KeyedParquetSink(target.sink, keys, time_key)
-    writer = (result.writeStream.outputMode("append").foreachBatch(sink.upsert)
+    writer = (result.writeStream.outputMode(mode).foreachBatch(sink.upsert)
               .option("checkpointLocation", target.checkpoint))
     query = run_to_end(writer, available_now)
     return sink.read(spark, result.schema), query
@@ -128,6 +132,20 @@ def run_window_revenue(spark: SparkSession, source: TopicSource, target: StreamT
                         ["window_start", "PULocationID"], "window_start", available_now)
 
 
+def run_corrected_revenue(spark: SparkSession, source: TopicSource, target: StreamTarget,
+                          size: str = "5 minutes", available_now: bool = True) -> DataFrame:
+    """Trips and revenue per window and pickup zone, corrected by every trip however late it arrives.
+
+    No event is dropped, so the totals of all windows stay in the query's state;
+    each batch replaces the stored rows of the windows that it changes. The
+    checkpoint keeps offsets and totals together, so a restart counts nothing twice.
+    """
+    configure(spark)
+    result = window_counts(_events(spark, source), size, keyed=True, revenue=True)
+    return run_windowed(spark, source, target, result, ["window_start", "PULocationID"], "window_start",
+                        available_now, mode="update")[0]
+
+
 def late_drop_summary(totals: RunTotals) -> dict:
     """Micro-batches run, rows read and the final watermark of a finished run."""
     import datetime as dt
@@ -184,6 +202,10 @@ def ride_stream_window_revenue_job(spark: SparkSession, data_dir: str) -> DataFr
     return sink
 
 
+def ride_stream_late_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_corrected_revenue(spark, captured_topic(data_dir, RIDES), StreamTarget.new(spark, "rides_corrected"))
+
+
 def ride_stream_hourly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, _ = run_window_revenue(spark, captured_topic(data_dir, RIDES),
                                  StreamTarget.new(spark, "rides_hourly_revenue"), "1 hour")
@@ -447,6 +469,12 @@ SELECT time_bucket(INTERVAL '5 minutes', event_time) AS window_start, PULocation
 FROM events GROUP BY 1, 2 HAVING time_bucket(INTERVAL '5 minutes', event_time) + INTERVAL '5 minutes' <= (SELECT w FROM wm)
 """)
 
+RIDE_STREAM_LATE_CORRECTION_SQL = _over_events("rides", """
+SELECT time_bucket(INTERVAL '5 minutes', event_time) AS window_start, PULocationID, CAST(count(*) AS BIGINT) AS num_trips,
+       sum(total_amount) AS total_revenue
+FROM events GROUP BY 1, 2
+""")
+
 RIDE_STREAM_HOURLY_REVENUE_SQL = _closed("rides", """
 SELECT time_bucket(INTERVAL '1 hour', event_time) AS window_start, PULocationID, CAST(count(*) AS BIGINT) AS num_trips,
        sum(total_amount) AS total_revenue

@@ -192,3 +192,16 @@ def test_only_single_json_objects_are_accepted(spark):
     bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":', "[1]", "1", "null", "", None, '"x"']
     df = spark.createDataFrame([(v,) for v in good + bad], "v string")
     assert [r[0] for r in df.select(is_json_object("v")).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_late_trips_correct_stored_windows(spark, sf0001, scratch_dir):
+    # The topic arrives in three parts, latest first, with a restart after each.
+    messages = read_table(spark, sf0001, "ride_messages")
+    whole = j.ride_stream_late_correction_job(spark, sf0001)
+    assert_same_rows(whole, j.RIDE_STREAM_LATE_CORRECTION_SQL, sf0001)
+    source = j.TopicSource(topic="rides", folder=f"{scratch_dir}/topic/*")
+    target = j.StreamTarget(f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+    for part in (2, 1, 0):
+        messages.filter(F.col("msg_id") % 3 == part).write.parquet(f"{scratch_dir}/topic/{part}")
+        found = j.run_corrected_revenue(spark, source, target)
+    assert_same_rows(found, j.RIDE_STREAM_LATE_CORRECTION_SQL, sf0001)
