@@ -39,6 +39,12 @@ def test_no_python_in_plans(spark, sf001, job):
     assert "EvalPython" not in _plan(job(spark, sf001))
 
 
+def test_base_labels_run_python_once_per_base(spark, sf001):
+    # A plan lists an operator above those it reads from: the trips are counted first.
+    plan = _plan(reports.dispatch_base_labels_job(spark, sf001))
+    assert 0 <= plan.index("ArrowEvalPython") < plan.index("HashAggregate")
+
+
 rows = st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 5)),
                           st.one_of(st.none(), st.integers(0, 3))), min_size=0, max_size=30)
 
