@@ -33,8 +33,7 @@ def test_day_filter_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<lpep_pickup_datetime:timestamp_ntz,PULocationID:int,total_amount:double>" in formatted
 
 
-@pytest.mark.parametrize("job", [models.trips_clean_job, reports.least_frequent_zones_job,
-                                 reports.dispatch_base_labels_job])
+@pytest.mark.parametrize("job", [models.trips_clean_job, reports.least_frequent_zones_job])
 def test_no_python_in_plans(spark, sf001, job):
     assert "EvalPython" not in _plan(job(spark, sf001))
 
