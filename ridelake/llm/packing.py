@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ _encodings: dict[str, tiktoken.Encoding] = {}
 def encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, in a library that encodes it several times faster.
 
-    The strings of special tokens are ordinary text.
+    A special token's string in a text gives that token's id.
     """
     if path not in _encodings:
         with open(path, encoding="utf-8") as file:
@@ -46,14 +47,15 @@ def encoding(path: str) -> tiktoken.Encoding:
         before = parts["pre_tokenizer"]
         if parts["normalizer"] or before["type"] != "ByteLevel" or before["add_prefix_space"]:
             raise ValueError(f"{path} is not a plain byte-level BPE")
-        special = {t["content"] for t in parts["added_tokens"]}
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         # The file writes bytes that cannot be printed as characters from 256 on.
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items()
                  if token not in special}
-        _encodings[path] = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _encodings[path] = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                            special_tokens=special)
     return _encodings[path]
 
 
@@ -178,7 +180,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, key: str =
             [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer).encode_ordinary
+        encode = partial(encoding(tokenizer).encode, allowed_special="all")
         packer, base, key_type = Packer(capacity), TaskContext.get().partitionId() << 40, None
         for batch in batches:
             key_type = batch.schema.field(0).type

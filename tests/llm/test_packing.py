@@ -17,7 +17,6 @@ def tokenizer():
 def check_packed(rows, texts, tokenizer, capacity):
     """Every id lies in one piece, sequences have no gaps, and only powers of two are short."""
     encode = Tokenizer.from_file(tokenizer)
-    encode.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -44,7 +43,7 @@ def test_every_id_is_packed_once(spark, odd, tokenizer):
 
 def test_odd_texts_and_equal_lengths(spark, tokenizer):
     # Made-up texts.
-    texts = {i: t for i, t in enumerate([None, "", " ", "\n\n  \n", "don't stop", "1234567 x  y\tz", "<|endoftext|>",
+    texts = {i: t for i, t in enumerate([None, "", " ", "\n\n  \n", "don't stop", "1234567 x  y\tz", "<|endoftext|>", "one <|endoftext|>two",
                                          "x" * 30_000, " " * 5_000, "été 漢字 🙂 " * 500, "a b c d e f g " * 40])}
     texts |= {100 + i: "the same words again and again " * 13 for i in range(60)}
     documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
