@@ -4,6 +4,7 @@ Consecutive windows of 20 words that share a minimiser (the least hash among
 the five-word runs inside them) form one piece. A piece travels as one packed
 string to the bucket of its minimiser. Equal windows have equal minimisers, so
 they meet there, and sorting a bucket's windows shows which ones came earlier.
+Most minimisers occur once in the whole corpus; their pieces stay at home.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -20,6 +21,7 @@ from ridelake.llm.texts import SEPARATOR, Texts, mix, slices
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 5
+PLACE_BITS = np.uint64((1 << 24) - 1)
 # Buckets are sorted in chunks of about this many bytes. The windows of a larger bucket are counted by Spark instead.
 CHUNK_BYTES = 8 << 20
 # Pieces that a task remembers, so that it sends most copies of a piece only once.
@@ -51,34 +53,69 @@ def least_in_runs(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of windows and minimiser of every run of windows with one minimiser."""
+    """First word, number of windows and minimiser of every run of windows that share one.
+
+    Runs of words with equal hashes at two places are two minimisers, so text
+    that repeats itself gives several pieces too.
+    """
     none = np.zeros(0, dtype=np.int64)
     if len(texts.words[0]) < WINDOW_WORDS:
         return none, none, none
     runs, first = texts.windows(texts.hashes(*texts.words), MINIMISER_WORDS)
-    ranks = np.full(len(texts.words[0]) - MINIMISER_WORDS + 1, np.iinfo(np.uint64).max)
-    ranks[first] = runs
+    hashes = np.zeros(len(texts.words[0]), dtype=np.uint64)
+    hashes[first] = runs
+    # The low bits hold the place: they break ties and tell which run of words was the least.
+    ranks = np.full(len(hashes) - MINIMISER_WORDS + 1, np.iinfo(np.uint64).max)
+    ranks[first] = (runs & ~PLACE_BITS) | (first.astype(np.uint64) & PLACE_BITS)
     least = least_in_runs(ranks, WINDOW_WORDS - MINIMISER_WORDS + 1)
-    owner = texts.word_text
-    windows = np.flatnonzero(owner[:len(least)] == owner[WINDOW_WORDS - 1:])
+    windows = np.flatnonzero(texts.word_text[:len(least)] == texts.word_text[WINDOW_WORDS - 1:])
     if not len(windows):
         return none, none, none
-    new = np.ones(len(windows), dtype=bool)
-    new[1:] = (np.diff(windows) > 1) | (np.diff(owner[windows]) > 0) | (least[windows[1:]] != least[windows[:-1]])
-    begins = np.flatnonzero(new)
-    return windows[begins], np.diff(np.append(begins, len(windows))), least[windows[begins]].view(np.int64)
+    place = windows + ((least[windows] - windows.astype(np.uint64)) & PLACE_BITS).astype(np.int64)
+    begins = np.flatnonzero(np.insert(np.diff(place) > 0, 0, True))
+    return windows[begins], np.diff(np.append(begins, len(windows))), hashes[place[begins]].view(np.int64)
+
+
+def repeated_minimisers(documents: DataFrame) -> DataFrame:
+    """(id, minimisers): for each document those of its minimisers that head more than one piece of the corpus.
+
+    Two pieces of a slice of texts are enough to tell that a minimiser is
+    repeated. Further ones are known without asking, and are spread over all tasks.
+    """
+    def run(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for begin, _, texts in slices(batch.column(1)):
+                first, _, least = pieces(single_spaced(texts))
+                mine = ids[begin + texts.word_text[first]]
+                order = np.argsort(least, kind="stable")
+                known = np.zeros(len(least), dtype=bool)
+                known[order[2:]] = least[order[2:]] == least[order[:-2]]
+                spread = mix(mine.view(np.uint64) ^ least.view(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.where(known, spread, least)), pa.array(mine),
+                                                  pa.array(least, mask=~known)], ["bucket", "id", "known"])
+
+    asked = documents.select("id", "text").mapInArrow(run, "bucket long, id long, known long")
+    neighbours = Window.partitionBy("bucket").orderBy("known").rowsBetween(-1, 1)
+    judged = asked.withColumn("n", F.count(F.lit(1)).over(neighbours)).filter("n > 1 OR known IS NOT NULL")
+    return judged.groupBy("id").agg(F.collect_set(F.coalesce("known", "bucket")).alias("minimisers"))
 
 
 def cut(documents: DataFrame) -> DataFrame:
-    """Pieces of all documents; one that equals an earlier piece seen by the same task is sent without its string."""
+    """Pieces with one of the given ``minimisers``.
+
+    One that equals an earlier piece seen by the same task is sent without its string.
+    """
     def run(batches):
         seen: dict[bytes, tuple] = {}
         repeated: set[bytes] = set()
         for batch in batches:
             ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            repeats = np.unique(batch.column(3).flatten().to_numpy())
             for begin, _, texts in slices(batch.column(2)):
                 texts = single_spaced(texts)
-                first, count, least = pieces(texts)
+                found = pieces(texts)
+                first, count, least = (f[np.isin(found[2], repeats)] for f in found)
                 if not len(first):
                     continue
                 starts, ends = texts.words
@@ -105,7 +142,7 @@ def cut(documents: DataFrame) -> DataFrame:
                     [pa.array(bucket), pa.array(mine), pa.array(mark), pa.array(place), pa.array(count),
                      pa.array(strings, pa.binary())], ["bucket", "id", "mark", "first", "windows", "piece"])
 
-    return documents.select("id", "mark", "text").mapInArrow(run, PIECES)
+    return documents.select("id", "mark", "text", "minimisers").mapInArrow(run, PIECES)
 
 
 def _places(rows: pa.Table, texts: Texts) -> tuple[np.ndarray, ...]:
@@ -226,7 +263,8 @@ def sort_buckets(cut_pieces: DataFrame) -> DataFrame:
 
 def earlier_elsewhere(documents: DataFrame) -> DataFrame:
     """(id, mark, first, windows): runs of windows whose words also start earlier."""
-    found = stored(sort_buckets(cut(documents)), "passages")
+    asked = stored(repeated_minimisers(documents), "passages")
+    found = stored(sort_buckets(cut(documents.join(asked, "id"))), "passages")
     single = found.filter("window IS NOT NULL")
     runs = found.filter("window IS NULL").drop("window")
     if single.isEmpty():

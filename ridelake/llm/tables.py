@@ -18,9 +18,19 @@ def remainder(key: str, modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+# Shuffle files are deleted as soon as the written result no longer needs them.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back: survives lost executors."""
-    return stage(df, run_dir(df.sparkSession, job))
+    settings = df.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES)
+    settings.set(FREE_SHUFFLES, "true")
+    try:
+        return stage(df, run_dir(df.sparkSession, job))
+    finally:
+        settings.set(FREE_SHUFFLES, before)
 
 
 def labelled_sample(labels: DataFrame, target: str, limit: int, key: str = "doc_id") -> DataFrame:
