@@ -116,7 +116,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
     ``replaced`` holds the stored rows of all partitions to be replaced.
     """
     spark = rows.sparkSession
-    same = _same_values(partition_by)
+    same = matching_keys(partition_by)
     gone = replaced.select(*[F.col(c).alias(f"_new_{c}") for c in partition_by],
                            F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_folder")).distinct()
     # One row for each emptied partition, however many rows it held.
@@ -127,18 +127,21 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
         nothing.write.mode("overwrite").parquet(folder)
 
 
-def _same_values(columns: Sequence[str]) -> Column:
+def matching_keys(columns: Sequence[str]) -> Column:
+    """Each column equals the one named ``_new_<column>``; NULL equals NULL."""
     same = F.lit(True)
     for c in columns:
         same = same & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
     return same
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     file_system, folder = _hadoop_path(spark, path)
-    if not file_system.exists(folder):
-        return None
-    return spark.read.parquet(path)
+    return file_system.exists(folder)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if folder_exists(spark, path) else None
 
 
 def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -175,7 +178,7 @@ def touched_partitions(current: DataFrame, updates: DataFrame, partition_by: Seq
         if bounds[f"least_{c}"] is not None:
             inside = F.col(c).between(F.lit(bounds[f"least_{c}"]), F.lit(bounds[f"most_{c}"]))
         near = near.filter(inside | F.col(c).isNull())
-    return near.join(touched, _same_values(partition_by), "left_semi")
+    return near.join(touched, matching_keys(partition_by), "left_semi")
 
 
 def replace_slice(spark: SparkSession, table: str, rows: DataFrame,

@@ -26,6 +26,7 @@ from ridelake.sources.messages import (
     is_json_object,
 )
 from ridelake.sources.tables import read_table
+from ridelake.streaming.corrections import run_corrected_totals
 from ridelake.streaming.sinks import KeyedParquetSink, RunTotals, run_to_end
 from ridelake.streaming.windows import (
     chunked_session_counts,
@@ -107,14 +108,10 @@ def run_message_rejects(spark: SparkSession, source: TopicSource, target: Stream
 
 
 def run_windowed(spark: SparkSession, source: TopicSource, target: StreamTarget, result: DataFrame,
-                 keys: list[str], time_key: str, available_now: bool = True, mode: str = "append"):
-    """Write a window aggregate, upserting each batch by ``keys``.
-
-    In ``append`` mode windows are written once, when the watermark closes them;
-    in ``update`` mode whenever their totals change.
-    """
+                 keys: list[str], time_key: str, available_now: bool = True):
+    """Write a window aggregate once the watermark closes its windows, upserting each batch by ``keys``."""
     sink = KeyedParquetSink(target.sink, keys, time_key)
-    writer = (result.writeStream.outputMode(mode).foreachBatch(sink.upsert)
+    writer = (result.writeStream.outputMode("append").foreachBatch(sink.upsert)
               .option("checkpointLocation", target.checkpoint))
     query = run_to_end(writer, available_now)
     return sink.read(spark, result.schema), query
@@ -134,16 +131,13 @@ def run_window_revenue(spark: SparkSession, source: TopicSource, target: StreamT
 
 def run_corrected_revenue(spark: SparkSession, source: TopicSource, target: StreamTarget,
                           size: str = "5 minutes", available_now: bool = True) -> DataFrame:
-    """Trips and revenue per window and pickup zone, corrected by every trip however late it arrives.
+    """Trips and revenue per window and pickup zone, stored when a window closes and corrected by later trips.
 
-    No event is dropped, so the totals of all windows stay in the query's state;
-    each batch replaces the stored rows of the windows that it changes. The
-    checkpoint keeps offsets and totals together, so a restart counts nothing twice.
+    No event is dropped. The checkpoint keeps offsets and open windows, and the
+    table knows the last batch of each row, so a restart counts nothing twice.
     """
     configure(spark)
-    result = window_counts(_events(spark, source), size, keyed=True, revenue=True)
-    return run_windowed(spark, source, target, result, ["window_start", "PULocationID"], "window_start",
-                        available_now, mode="update")[0]
+    return run_corrected_totals(watermarked(_events(spark, source)), target.sink, target.checkpoint, size, available_now)
 
 
 def late_drop_summary(totals: RunTotals) -> dict:
