@@ -42,6 +42,13 @@ def from_epoch_millis(col: Column | str) -> Column:
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def to_epoch_millis(col: Column | str) -> Column:
+    """Milliseconds since 1970-01-01 00:00:00 of a wall-clock timestamp taken as UTC, rounded down."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                              _c(col).cast("timestamp_ntz"))
+    return ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("long")
+
+
 def parse_wall_clock(col: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse text to a wall-clock timestamp; text that does not parse gives NULL."""
     return F.try_to_timestamp(_c(col), F.lit(fmt)).cast("timestamp_ntz")

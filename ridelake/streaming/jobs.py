@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ridelake.functions.time import format_wall_clock
+from ridelake.functions.time import format_wall_clock, to_epoch_millis
 from ridelake.operators.tables import store_table
 from ridelake.session import configure, run_dir, run_namespace
 from ridelake.sources.messages import (
     GREEN_TRIPS,
+    MESSAGE_FIELDS,
     RIDES,
+    TOPIC_FIELDS,
     TopicSource,
     decode_messages,
     green_trip_texts,
@@ -311,18 +314,36 @@ GREEN_MESSAGE_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULoca
                         "passenger_count", "trip_distance", "tip_amount", "total_amount"]
 
 
+def _json_number(column: str):
+    """The column as a number; NaN is not valid JSON and becomes null."""
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value).alias(column)
+
+
+def ride_messages(yellow: DataFrame) -> DataFrame:
+    """One JSON message per yellow trip for the rides topic, with the pickup as epoch milliseconds; NULL is written as null."""
+    fields = [F.col("PULocationID"), F.col("DOLocationID"), _json_number("trip_distance"), _json_number("total_amount"),
+              to_epoch_millis("tpep_pickup_datetime").alias("tpep_pickup_datetime")]
+    return yellow.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("msg_value"))
+
+
+def yellow_rides_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all yellow trips to a message folder and read their fields back."""
+    configure(spark)
+    folder = f"{run_dir(spark, 'yellow_rides')}/messages"
+    publish_messages(ride_messages(read_table(spark, data_dir, "yellow_trips")), RIDES, folder=folder)
+    sent = T.StructType([f for f in MESSAGE_FIELDS.fields if f.name in TOPIC_FIELDS[RIDES]])
+    messages = spark.read.text(folder).withColumnRenamed("value", "msg_value")
+    return messages.withColumn("m", F.from_json("msg_value", sent)).select("msg_value", *[f"m.{c}" for c in TOPIC_FIELDS[RIDES]])
+
+
 def green_messages(green: DataFrame, month: str | None = None) -> DataFrame:
     """One UTF-8 JSON message per green trip with the eight topic fields; NULL is written as null."""
     if month:
         from ridelake.plans.reports import _month_range, in_range
         green = green.filter(in_range("lpep_pickup_datetime", *_month_range(month)))
-    def number(c):
-        # NaN is not valid JSON: send it as null.
-        value = F.col(c).cast("double")
-        return F.when(~F.isnan(value), value).alias(c)
-
     fields = [format_wall_clock(c).alias(c) if c.endswith("datetime") else
-              (number(c) if c in ("passenger_count", "trip_distance", "tip_amount", "total_amount")
+              (_json_number(c) if c in ("passenger_count", "trip_distance", "tip_amount", "total_amount")
                else F.col(c))
               for c in GREEN_MESSAGE_FIELDS]
     return green.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("msg_value"))

@@ -19,9 +19,8 @@ def test_fetch_pages_until_first_empty(spark, scratch_dir):
                                       "Tip_Amt": float(page)}]
         with open(os.path.join(site, f"page{page}.json"), "w") as out:
             json.dump(body, out)
-    runs = spark.createDataFrame([(1, {}), (2, {})], "run_id long, params map<string,string>")
     for _ in range(2):
-        landed = fetch_pages(runs, "file://" + site + "/page{page}.json", os.path.join(scratch_dir, "landed"))
+        landed = fetch_pages(spark, "file://" + site + "/page{page}.json", {1: {}, 2: {}}, os.path.join(scratch_dir, "landed"))
         assert sorted((r.run_id, r.page_no) for r in landed.collect()) == [(i, p) for i in (1, 2) for p in range(1, 5)]
     pages = landed.filter("run_id = 1").select(
         F.lit(1).cast("bigint").alias("page_id"), F.lit("rides").alias("resource"), "run_id", "page_no",
@@ -31,13 +30,28 @@ def test_fetch_pages_until_first_empty(spark, scratch_dir):
 
 
 def test_missing_page_is_reported_until_it_is_there(spark, scratch_dir):
-    runs = spark.createDataFrame([(7, {})], "run_id long, params map<string,string>")
-    url, landing = "file://" + scratch_dir + "/p{page}.json", os.path.join(scratch_dir, "landed")
-    assert [(r.run_id, r.page_no) for r in failed_runs(fetch_pages(runs, url, landing, pause=0)).collect()] == [(7, 1)]
-    with open(os.path.join(scratch_dir, "p1.json"), "w") as out:
-        out.write("[]")
-    landed = fetch_pages(runs, url, landing, pause=0)
-    assert [r.outcome for r in landed.collect()] == ["empty"] and failed_runs(landed).count() == 0
+    url, landing = "file://" + scratch_dir + "/{run}-p{page}.json", os.path.join(scratch_dir, "landed")
+
+    def fetch(run, **pages):
+        for page, body in pages.items():
+            with open(os.path.join(scratch_dir, f"{run}-{page}.json"), "w") as out:
+                out.write(body)
+        found = fetch_pages(spark, url.replace("{run}", str(run)), {run: {}}, landing, pause=0)
+        missing = {(r.run_id, r.page_no) for r in failed_runs(spark.read.parquet(landing)).collect()}
+        return {(r.run_id, r.page_no): (r.outcome, r.records) for r in found.collect()}, missing
+
+    assert fetch(7) == ({(7, 1): ("failed", None)}, {(7, 1)})
+    # Another run's pages leave the report of the failed one alone.
+    found, missing = fetch(8, p1='[{"a": 1}]', p2="[]")
+    assert found == {(7, 1): ("failed", None), (8, 1): ("records", 1), (8, 2): ("empty", 0)} and missing == {(7, 1)}
+    assert fetch(7, p1="[]") == ({(7, 1): ("empty", 0), (8, 1): ("records", 1), (8, 2): ("empty", 0)}, set())
+    # A page that was empty fills up; later pages follow it.
+    found, missing = fetch(8, p2="[1, 2]", p3="[]")
+    assert found == {(7, 1): ("empty", 0), (8, 1): ("records", 1), (8, 2): ("records", 2), (8, 3): ("empty", 0)}
+    landed = spark.read.parquet(landing).count()
+    assert fetch(8)[0] == found and spark.read.parquet(landing).count() == landed
+    # A fetch that fails reports it and keeps the records.
+    assert fetch(8, p1="no json") == (found, {(8, 1)})
 
 
 def test_requests_carry_parameters_and_headers():

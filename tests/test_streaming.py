@@ -205,3 +205,23 @@ def test_late_trips_correct_stored_windows(spark, sf0001, scratch_dir):
         messages.filter(F.col("msg_id") % 3 == part).write.parquet(f"{scratch_dir}/topic/{part}")
         found = j.run_corrected_revenue(spark, source, target)
     assert_same_rows(found, j.RIDE_STREAM_LATE_CORRECTION_SQL, sf0001)
+
+
+def test_published_yellow_trips_decode_to_the_same_trips(spark, odd):
+    from ridelake.sources.messages import refused_messages
+    sent = j.yellow_rides_publish_job(spark, odd).withColumns({
+        "msg_id": F.monotonically_increasing_id(), "topic": F.lit("rides")})
+    given = read_table(spark, odd, "yellow_trips").select(
+        F.date_trunc("MILLISECOND", F.col("tpep_pickup_datetime").cast("timestamp")).cast("timestamp_ntz").alias("t"),
+        "PULocationID", "DOLocationID", "trip_distance", "total_amount")
+    decoded = decode_messages(sent)
+    assert decoded.filter("status <> 'ok'").isEmpty() and refused_messages(sent).isEmpty()
+    found = decoded.select("pickup_time", "pu_location_id", "do_location_id", "trip_distance", "total_amount")
+    assert given.exceptAll(found).isEmpty() and found.exceptAll(given).isEmpty()
+
+
+def test_epoch_millis_are_rounded_down(spark):
+    from ridelake.functions.time import to_epoch_millis
+    times = spark.createDataFrame([("2024-01-01 00:00:00.001999",), ("1969-12-31 23:59:59.999500",), (None,)], "t string")
+    found = [r[0] for r in times.select(to_epoch_millis(F.col("t").cast("timestamp_ntz"))).collect()]
+    assert found == [1704067200001, -1, None]
