@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans import api, audit, batch, build, hvfhv, layout, maintenance, ml, models, quality, reports, routes, tip_backtest
+from ridelake.plans import api, audit, batch, build, hvfhv, layout, maintenance, ml, models, nightly, quality, reports, routes, tip_backtest
 from ridelake.streaming import jobs as streams
 
 JOBS = {
@@ -69,6 +69,7 @@ JOBS = {
     "active_routes": routes.active_routes_job,
     "tip_model_backtest": tip_backtest.tip_model_backtest_job,
     "yellow_rides_publish": streams.yellow_rides_publish_job,
+    "nightly_revenue_upkeep": nightly.nightly_revenue_upkeep_job,
     "tip_regression": ml.tip_regression_job,
     "green_yellow_common_union": batch.green_yellow_common_union_job,
     "batch_revenue_report": batch.batch_revenue_report_job,

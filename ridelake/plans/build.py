@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import quality as q
 from ridelake.operators.quality import QualityCheckFailed, enforce_contract
-from ridelake.operators.sql import sql_over
+from ridelake.operators.sql import namespace_of
 from ridelake.operators.tables import store_table
 from ridelake.plans import models as m
 from ridelake.session import configure, open_namespace
@@ -120,30 +120,37 @@ def build_trip_models(spark: SparkSession, data_dir: str, fail_on_check: bool =
 
 
 def trip_model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling job as a query: the published mart. Check failures are logged
-    and kept in the namespace's ``check_report`` table rather than raised."""
-    return build_trip_models(spark, data_dir, fail_on_check=False)
+    """Run the modelling job and read its mart back by name, also if the run ended in failed checks."""
+    try:
+        build_trip_models(spark, data_dir)
+    except QualityCheckFailed as failed:
+        log.error("the models were published, but %s", failed)
+    return read_catalog_table(spark, "monthly_zone_revenue", NAMESPACE)
 
 
 def trip_quality_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing-row counts of the 34 declared checks, one row per check."""
-    return run_checks(publish_models(spark, data_dir, "trip_checks"), fail=False)
+    """Failing-row counts of the 34 declared checks, one row per check, also if the run ended in failure."""
+    try:
+        return run_checks(publish_models(spark, data_dir, "trip_checks"))
+    except QualityCheckFailed as failed:
+        return spark.createDataFrame(failed.report, "model string, column string, test string, failing_rows long")
 
 
 BOROUGH_FLOW = """
 SELECT service_type, pickup_borough, dropoff_borough, count(*) AS trips,
        CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_amount,
        CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_trip_minutes
-FROM {fct_trips} GROUP BY service_type, pickup_borough, dropoff_borough
+FROM fct_trips GROUP BY service_type, pickup_borough, dropoff_borough
 """
 
 
-def report_over(spark: SparkSession, query: str, namespace: str, *tables: str) -> DataFrame:
-    """Run a caller's SQL over models that an earlier run published in ``namespace``.
+def report_over(spark: SparkSession, query: str, namespace: str) -> DataFrame:
+    """Run a caller's SQL text, as it stands, over the models that an earlier run published in ``namespace``.
 
-    The text names each table as ``{table}``. An unknown table or column is refused.
+    An unknown table or column is refused.
     """
-    return sql_over(spark, query, **{t: read_catalog_table(spark, t, namespace) for t in tables})
+    with namespace_of(spark, namespace):
+        return spark.sql(query)
 
 
 def borough_flow_sql_job(spark: SparkSession, data_dir: str, query: str = BOROUGH_FLOW) -> DataFrame:
@@ -151,10 +158,10 @@ def borough_flow_sql_job(spark: SparkSession, data_dir: str, query: str = BOROUG
     configure(spark)
     namespace = open_namespace(spark, "borough_flow")
     store_table(m.build_fact(spark, data_dir), f"{namespace}.fct_trips")
-    return report_over(spark, query, namespace, "fct_trips")
+    return report_over(spark, query, namespace)
 
 
-BOROUGH_FLOW_SQL = m.model_sql("fct_trips", BOROUGH_FLOW.format(fct_trips="fct_trips"))
+BOROUGH_FLOW_SQL = m.model_sql("fct_trips", BOROUGH_FLOW)
 
 
 # ---------------------------------------------------------------------------

@@ -70,24 +70,31 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, starting: str =
     return reader.parquet(source.folder).filter(F.col("topic").isin(*source.topic.split(",")))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+
+
 def is_json_object(value: str) -> Column:
     """Whether a column's text is exactly one valid JSON object; NULL is not.
 
     Spark's readers stop after the first object and accept single quotes, so the
-    text is also read as the only element of a list, and by the strict parser.
+    text is also read as the only element of a list, and without such liberties.
+    An object may repeat a field.
     """
     text = F.col(value)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    strict = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    strict = F.from_json(text, "refused string", STRICT_JSON)["refused"].isNull()
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed trip events, one per message, with a status of ok, no_event_time or corrupt."""
+def decode_messages(messages: DataFrame, *as_sent: str) -> DataFrame:
+    """Typed trip events, one per message, with a status of ok, no_event_time or corrupt.
+
+    The columns ``as_sent`` are kept for corrupt messages and NULL for others.
+    """
     value = F.col("msg_value")
     is_object = is_json_object("msg_value")
     parsed = F.from_json(value, MESSAGE_FIELDS)
-    rows = messages.select("msg_id", "topic", is_object.alias("_object"), parsed.alias("m"))
+    rows = messages.select("msg_id", "topic", is_object.alias("_object"), parsed.alias("m"), *as_sent)
 
     def fld(name):
         return F.when(F.col("_object"), F.col(f"m.{name}"))
@@ -100,10 +107,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         pickup.alias("pickup_time"), dropoff.cast("timestamp_ntz").alias("dropoff_time"),
         fld("PULocationID").alias("pu_location_id"), fld("DOLocationID").alias("do_location_id"),
         fld("passenger_count").alias("passenger_count"), fld("trip_distance").alias("trip_distance"),
-        fld("tip_amount").alias("tip_amount"), fld("total_amount").alias("total_amount"))
+        fld("tip_amount").alias("tip_amount"), fld("total_amount").alias("total_amount"),
+        *[F.when(~F.col("_object"), F.col(c)).alias(c) for c in as_sent])
     status = (F.when(~F.col("_object"), F.lit("corrupt"))
               .when(F.col("pickup_time").isNull(), F.lit("no_event_time")).otherwise(F.lit("ok")))
-    return decoded.select("msg_id", "topic", status.alias("status"), *DECODED_COLUMNS[3:])
+    return decoded.select("msg_id", "topic", status.alias("status"), *DECODED_COLUMNS[3:], *as_sent)
 
 
 def green_trip_texts(messages: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from ridelake.functions.time import format_wall_clock, to_epoch_millis
 from ridelake.operators.tables import store_table
 from ridelake.session import configure, run_dir, run_namespace
 from ridelake.sources.messages import (
+    DECODED_COLUMNS,
     GREEN_TRIPS,
     MESSAGE_FIELDS,
     RIDES,
@@ -177,11 +178,13 @@ def dropped_late_events(events: DataFrame, sink: DataFrame, size: str, watermark
 # ---------------------------------------------------------------------------
 
 def ride_message_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message decoded; corrupt ones are also stored, as sent, in a table of their own."""
+    """Every message decoded once and stored; corrupt ones are also stored, as sent, in a table of their own."""
     messages = read_table(configure(spark), data_dir, "ride_messages")
-    corrupt = messages.filter(~is_json_object("msg_value"))
-    store_table(corrupt, f"{run_namespace(spark, 'messages', run_dir(spark, 'messages'))}.corrupt_messages")
-    return decode_messages(messages)
+    namespace = run_namespace(spark, "messages", run_dir(spark, "messages"))
+    as_sent = [c for c in messages.columns if c not in DECODED_COLUMNS]
+    decoded = store_table(decode_messages(messages, *as_sent), f"{namespace}.decoded_messages")
+    store_table(decoded.filter("status = 'corrupt'").select(*messages.columns), f"{namespace}.corrupt_messages")
+    return decoded.select(*DECODED_COLUMNS)
 
 
 def message_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

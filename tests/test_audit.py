@@ -25,9 +25,11 @@ def test_jobs_match_sql(spark, sf001, odd, job, sql):
 
 def test_report_refuses_unknown_names(spark, sf0001):
     build.borough_flow_sql_job(spark, sf0001)
-    for text in ("SELECT nothing FROM {fct_trips}", "SELECT 1 FROM no_such_table"):
+    for text in ("SELECT nothing FROM fct_trips", "SELECT 1 FROM no_such_table"):
         with pytest.raises(Exception, match="UNRESOLVED_COLUMN|TABLE_OR_VIEW_NOT_FOUND"):
-            build.report_over(spark, text, "borough_flow", "fct_trips")
+            build.report_over(spark, text, "borough_flow")
+    pattern = "SELECT count(*) AS n FROM fct_trips WHERE trip_id RLIKE '^[0-9a-f]{32}$'"
+    assert build.report_over(spark, pattern, "borough_flow").first().n == spark.table("borough_flow.fct_trips").count()
 
 
 def test_layers_stop_without_pickup_time(spark, sf0001):

@@ -62,8 +62,27 @@ def test_requests_carry_parameters_and_headers():
 
 def test_sql_over_frames(spark):
     df = spark.range(10)
-    out = sql_over(spark, "SELECT count(*) AS n FROM {t} WHERE id % 2 = 0", t=df).collect()
-    assert out[0].n == 5
+    spark.range(3).createOrReplaceTempView("t")
+    out = sql_over(spark, "SELECT count(*) AS n FROM t WHERE id % 2 = 0 AND CAST(id AS STRING) RLIKE '^[0-9]{1}$'", t=df)
+    assert out.first().n == 5 and spark.table("t").count() == 3
+    spark.catalog.dropTempView("t")
+
+
+def test_csv_texts_stay_as_they_are(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+    from ridelake.sources.files import read_csv_typed
+    with open(f"{scratch_dir}/trips.csv", "w") as out:
+        out.write('id,flag,note\n1,"", N \n2,,"a,b"\n')
+    found = read_csv_typed(spark, f"{scratch_dir}/trips.csv", StructType.fromDDL("id int, flag string, note string"))
+    assert [tuple(r) for r in found.collect()] == [(1, "", " N "), (2, None, "a,b")]
+
+
+def test_objects_may_repeat_a_field(spark):
+    from ridelake.sources.messages import is_json_object
+    texts = {'{"a": 1, "a": 2}': True, '{"a": {"b": 1, "b": 1}} ': True, "{'a': 1}": False, '{"a": NaN}': False, '{"a": 1} x': False,
+             '{"a": {"b": \'x\'}}': False, "[{}]": False, "{}": True, '{"a": 1}, {"a": 1}': False, '{"a": ': False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object("t").alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == texts
 
 
 def test_range_bucket(spark):
