@@ -50,7 +50,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: list[Column]) ->
     agree. An item with fewer words than that must agree in all but a sixth of
     its words; one with fewer words than the shortest mask proves nothing and
     is never found. Null and empty texts hold no passage. Several places of one
-    item in a text give one row, the one with most equal words.
+    item in a text give one row, the one with most equal words; so do repeated rows.
     """
     items = benchmark.select("item_id", normalized_words(F.col("text")).alias("item_words")).filter(
         F.size("item_words") > 0).distinct()
@@ -58,26 +58,41 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: list[Column]) ->
                    "decontamination")
     index = known.select("seed", F.xxhash64("item_words").alias("words_key"), "item_at").distinct()
     texts = documents.select(*key, normalized_words(F.col("text")).alias("words"))
-    small = known.count() <= BROADCAST_SEEDS
-    hits = seeds(texts, "words").join(F.broadcast(index) if small else index, "seed")
     items = items.withColumn("words_key", F.xxhash64("item_words"))
-    hits = hits.join(F.broadcast(items) if small else items, "words_key")
+    n, shift = F.size("item_words"), F.col("at") - F.col("item_at")
+    first, last = F.greatest(F.lit(0), -shift), F.least(n, F.size("words") - shift) - 1
+    if known.count() <= BROADCAST_SEEDS:
+        hits = seeds(texts, "words").join(F.broadcast(index), "seed").join(F.broadcast(items), "words_key")
+        # Every span that touches the hit is tried.
+        first = F.greatest(first, F.col("item_at") - SPAN_WORDS + 1)
+        last = F.least(last, F.col("item_at") + max(map(len, MASKS)) + SPAN_WORDS - 2)
+    else:
+        # Places and seeds are shuffled alone. Texts join later, once for each way to lay an item beside them.
+        texts = texts.withColumn("text_key", F.xxhash64("words"))
+        places = seeds(texts, "words").drop("words").join(index, "seed")
+        places = places.groupBy(*texts.columns[:-2], "text_key", "words_key", shift.alias("at")).agg(F.lit(0).alias("item_at"))
+        words = texts.select("text_key", "words").dropDuplicates(["text_key"])
+        hits = places.join(words, "text_key").join(items, "words_key").drop("text_key")
+
+    def same(j):
+        return F.get("words", shift + j).eqNullSafe(F.get("item_words", j))
+
+    def equal_words():
+        return F.size(F.filter(F.sequence(F.lit(0), n - 1), lambda j: (shift + j >= 0) & same(j)))
 
-    n = F.size("item_words")
-    shift = F.col("at") - F.col("item_at")
     span = F.least(n, F.lit(SPAN_WORDS))
-    begin = F.greatest(F.lit(0), F.least(F.col("item_at") - 1, n - span))
+    spare = span - F.ceil(span * F.lit(LEAST_EQUAL / SPAN_WORDS) - 0.001).cast("int")
+    differing = F.concat(F.array(first - 1), F.filter(F.sequence(first, last), lambda j: ~same(j)), F.array(last + 1))
 
-    def equal(start: Column, size: Column) -> Column:
-        def same(j):
-            return (shift + j >= 0) & (F.get("words", shift + j) == F.get("item_words", j))
-        return F.size(F.filter(F.sequence(start, start + size - 1), same))
+    def has_span(d):
+        """Whether two differing words are a whole span apart with no more than the spare ones in between."""
+        end = F.size(d) - 1
+        return F.exists(F.sequence(F.lit(0), end - 1), lambda i: F.get(d, F.least(i + spare + 1, end)) - F.get(d, i) > span)
 
-    needed = F.ceil(span * F.lit(LEAST_EQUAL / SPAN_WORDS) - 0.001)
-    names = texts.columns[:-1]
-    sure = hits.filter(equal(begin, span) >= needed)
+    names = [c for c in texts.columns if c not in ("words", "text_key")]
+    sure = hits.filter(F.exists(F.array(differing), has_span))
     found = sure.select(*names, "item_id", F.greatest(shift, F.lit(0)).alias("first_word"),
-                        equal(F.lit(0), n).alias("equal_words"), n.alias("item_words"))
+                        equal_words().alias("equal_words"), n.alias("item_words"))
     best = F.max(F.struct("equal_words", (-F.col("first_word")).alias("place"), "item_words"))
     return found.groupBy(*names, "item_id").agg(best.alias("best")).select(
         *names, "item_id", (-F.col("best.place")).alias("first_word"), "best.equal_words", "best.item_words")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -63,6 +64,8 @@ class PageTree(HTMLParser):
         self.parent, self.tag, self.names, self.main = [-1], ["html"], [frozenset()], [False]
         self.words, self.link_words, self.stops = [0], [0], [0]
         self.stack: list[tuple[str, int]] = [("html", 0)]
+        # Open elements by name: a tag that would end one is looked up here first.
+        self.open: Counter[str] = Counter()
         self.links = self.hidden = 0
         self.texts: list[tuple[int, list[str]]] = []
         self.fresh = True
@@ -93,6 +96,7 @@ class PageTree(HTMLParser):
             self.stops.append(0)
             self.fresh = True
         self.stack.append((tag, node))
+        self.open[tag] += 1
         self.links += tag == "a"
         self.hidden += tag in HIDDEN
 
@@ -102,6 +106,8 @@ class PageTree(HTMLParser):
 
     def _end(self, tags, scopes):
         """Close the nearest open element of ``tags``, unless one of ``scopes`` lies in between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at][0] in tags:
                 self._cut(at)
@@ -111,12 +117,15 @@ class PageTree(HTMLParser):
 
     def _cut(self, at):
         for tag, _ in self.stack[at:]:
+            self.open[tag] -= 1
             self.links -= tag == "a"
             self.hidden -= tag in HIDDEN
             self.fresh |= tag in BLOCKS
         del self.stack[at:]
 
     def handle_endtag(self, tag):
+        if not self.open[tag]:
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at][0] == tag:
                 self._cut(at)

@@ -55,24 +55,42 @@ def tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(all_words), F.array().cast("array<string>"))
 
 
+def folded(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(baskets with one token for each group that always occurs together, the groups as leader and members).
+
+    Two hashes over the numbers of its baskets tell where a token occurs.
+    """
+    places = baskets.select("basket", F.explode("words").alias("word")).groupBy("word").agg(
+        F.bit_xor(F.xxhash64("basket")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "basket")).alias("b"),
+        F.count(F.lit(1)).alias("n"))
+    groups = stored(places.groupBy("a", "b", "n").agg(F.min("word").alias("leader"), F.collect_list("word").alias("members")),
+                    "url_filter").select("leader", "members")
+    held = baskets.select("basket", "bad", F.explode("words").alias("leader")).join(groups.select("leader"), "leader")
+    return held.groupBy("basket", "bad").agg(F.collect_list("leader").alias("_leaders")).select(
+        F.concat("_leaders", F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
+    ), groups
+
+
 def mine_rules(labelled: DataFrame, least_rows: int = 20, min_support: float = 0.001,
                min_confidence: float = 0.8) -> DataFrame:
     """(rule number, its tokens, confidence) from (url, bad) rows.
 
     A rule's tokens occur with bad pages in at least ``least_rows`` rows and the
     share ``min_support``, and ``min_confidence`` of the pages with these tokens are bad.
+    Tokens that always occur together count as one while combinations are mined.
     """
-    baskets = stored(labelled.filter("url IS NOT NULL AND bad IS NOT NULL").select(
-        F.concat(tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(
-            F.array().cast("array<string>"))).alias("items")).filter(F.size("items") > 0), "url_filter")
+    known = labelled.filter("url IS NOT NULL AND bad IS NOT NULL").select("bad", tokens(F.col("url")).alias("words"))
+    baskets = stored(known.filter("size(words) > 0").withColumn("basket", F.monotonically_increasing_id()), "url_filter")
     rows = baskets.count()
     support = max(min_support, least_rows / max(rows, 1))
     if support > 1:
         return labelled.sparkSession.createDataFrame([], "rule long, items array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.filter(F.col("consequent")[0] == BAD)
-    return stored(rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule"),
-                               F.col("antecedent").alias("items"), "confidence"), "url_filter")
+    items, groups = folded(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(stored(items, "url_filter"))
+    rules = model.associationRules.filter(F.col("consequent")[0] == BAD).select(
+        F.xxhash64(F.array_sort("antecedent")).alias("rule"), "confidence", F.explode("antecedent").alias("leader"))
+    return stored(rules.join(groups, "leader").groupBy("rule", "confidence").agg(
+        F.flatten(F.collect_list("members")).alias("items")).select("rule", "items", "confidence"), "url_filter")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

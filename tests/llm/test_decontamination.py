@@ -1,5 +1,7 @@
 import random
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import decontamination
@@ -63,3 +65,24 @@ def test_removes_leaked_documents_only(spark):
     assert sorted(ids) == sorted([i for i in [*range(50, 70), 80, 81, 82, 83, 50]])
     assert decontamination.remove_leaked(documents, benchmark.limit(0)).count() == documents.count()
     assert decontamination.remove_leaked(documents.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("seeds", [0, 2_000_000])
+def test_two_replaced_words_anywhere_hide_no_passage(spark, monkeypatch, seeds):
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", seeds)
+    item, rows, leaked = passage(40), [], []
+    for begin in (0, 12, 27):
+        for pair in combinations(range(13), 2):
+            words = ["replaced" if k in pair else w for k, w in enumerate(item[begin:begin + 13])]
+            rows.append((len(rows), " ".join(passage(20) + words + passage(20))))
+            leaked.append(True)
+    for _ in range(60):
+        # Three words of each 13 replaced: by the rule that is no passage.
+        words = ["replaced" if k % 13 in (3, 7, 11) else w for k, w in enumerate(item)]
+        rows.append((len(rows), " ".join(passage(20) + words)))
+        leaked.append(False)
+    found = {r.doc_id for r in decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"), [F.col("doc_id")]).collect()}
+    assert not any(i in found for i, leak in enumerate(leaked) if not leak)
+    assert len(found) >= 0.9 * sum(leaked)

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from html import unescape
 
 import numpy as np
@@ -108,3 +109,22 @@ def test_broken_markup():
     for empty in (None, "", "   ", "<html></html>", "<script>x</script>"):
         assert model.extract(empty) == ""
     assert model.extract("<div>" * 3000 + "x") in ("", "x")
+
+
+def test_stray_tags_take_time_in_proportion():
+    def seconds(tags):
+        start = time.perf_counter()
+        main_text.PageTree("<p>" + "<b>" * tags + "x" + "</i>" * tags)
+        return time.perf_counter() - start
+    assert seconds(20_000) < 10 * seconds(4_000) + 0.1
+
+
+def test_a_long_shared_path_is_one_rule(spark):
+    # Made-up site: thirty bad pages lie below one path of thirty words.
+    deep = "/".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(30))
+    rows = [(f"http://deep.example/{deep}/{i}", True) for i in range(30)] + [(f"http://deep.example/{i}/x", False) for i in range(70)]
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    rules = url_filter.mine_rules(labelled)
+    assert rules.count() <= 3
+    found = url_filter.judge_urls(labelled, labelled, ()).collect()
+    assert all((r.verdict == "block") == r.bad for r in found)
