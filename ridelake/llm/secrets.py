@@ -110,6 +110,37 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return met.filter("bits = all_bits").groupBy("_key_a", "_key_b").agg(F.collect_set("kind").alias("kinds"))
 
 
+SPAN = "struct<start:int,number:int,end:int,kind:string>"
+# Arrays are worked on in parts of so many entries, as adding to an array copies it.
+PART = 64
+
+
+def _given(value: Column, body) -> Column:
+    """``body(value)``, with the value worked out once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _parts(values: Column, kind: str) -> Column:
+    """The array cut into arrays of at most ``PART`` entries."""
+    whole = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / PART).cast("int")),
+                        lambda i: F.slice(values, i * PART + 1, F.lit(PART)))
+    return F.when(F.size(values) > 0, whole).otherwise(F.array().cast(f"array<array<{kind}>>"))
+
+
+def running(values: Column, combine) -> Column:
+    """For every entry of an array of integers, ``combine`` (sum or greatest) of all entries up to it, from 0."""
+    def add(done, value):
+        return F.concat(done, F.array(combine(F.element_at(done, -1), value)))
+
+    def within(part, before):
+        return F.slice(F.aggregate(part, F.array(before), add), 2, PART)
+
+    def over(parts):
+        befores = F.aggregate(parts, F.array(F.lit(0)), lambda done, part: add(done, F.aggregate(part, F.lit(0), combine)))
+        return _given(befores, lambda b: F.flatten(F.zip_with(parts, F.slice(b, F.lit(1), F.size(parts)), within)))
+    return _given(values, lambda v: _given(_parts(v, "int"), over))
+
+
 def _spans(text: Column, number: int, rule: Rule) -> Column:
     """Matches as (start, number, end, kind), counted in characters, end exclusive."""
     pattern = F.lit(rule.pattern)
@@ -118,17 +149,13 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     between = F.split(text, rule.pattern, -1)
     steps = F.arrays_zip(F.transform(F.slice(between, 1, F.size(whole)), F.length).alias("gap"),
                          F.transform(whole, F.length).alias("size"), F.transform(value, F.length).alias("value"))
-    none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
 
-    def add(done, step):
-        start = done["at"] + step["gap"]
-        span = F.struct(start.alias("start"), F.lit(number).alias("number"), (start + step["size"]).alias("end"),
-                        F.lit(rule.kind).alias("kind"))
-        found = F.when(step["value"] >= rule.least, F.concat(done["found"], F.array(span))).otherwise(done["found"])
-        return F.struct((start + step["size"]).alias("at"), found.alias("found"))
-
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
+    def placed(found):
+        ends = running(F.transform(found, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+        spans = F.zip_with(found, ends, lambda m, end: F.when(m["value"] >= rule.least, F.struct(
+            (end - m["size"]).alias("start"), F.lit(number).alias("number"), end.alias("end"), F.lit(rule.kind).alias("kind"))))
+        return F.array_compact(spans)
+    return F.when(F.regexp_like(text, pattern), _given(steps, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, keep: list[str] | None = None,
@@ -148,22 +175,30 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, keep: li
         spans = _spans(text, number, rule)
         if trigram_query(rule.pattern):
             spans = F.when(F.array_contains("_kinds", rule.kind), spans)
-        parts.append(F.coalesce(spans, F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")))
+        parts.append(F.coalesce(spans, F.array().cast(f"array<{SPAN}>")))
     return joined.select(*[f"`{c}`" for c in kept], F.array_sort(F.concat(*parts)).alias(name))
 
 
 def redact(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in the texts by ``mark``; ``n_chars`` follows where the table has it."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def add(done, span):
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        new = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["text"], F.when(new, F.concat(before, F.lit(mark))).otherwise("")).alias("text"))
-
-    clean = F.aggregate("_secrets", start, add, lambda d: F.concat(d["text"], F.substring(
-        F.col("text"), d["at"] + 1, F.length("text"))))
+    text = F.col("text")
+
+    def part_text(pieces):
+        """The pieces of the text before some secrets; they are cut from the stretch that holds them all."""
+        first = pieces[0]["begin"]
+        stretch = F.substring(text, first + 1, F.element_at(pieces, -1)["until"] - first)
+        return _given(stretch, lambda t: F.concat_ws("", F.transform(pieces, lambda p: F.when(
+            p["begin"] <= p["until"], F.concat(F.substring(t, p["begin"] - first + 1, p["until"] - p["begin"]), F.lit(mark))))))
+
+    def without(reach):
+        """``reach``: where the secrets up to each one end at the latest. One that begins before that is part of them."""
+        befores = F.concat(F.array(F.lit(0)), F.slice(reach, F.lit(1), F.size(reach) - 1))
+        pieces = F.zip_with(befores, "_secrets", lambda b, s: F.struct(b.alias("begin"), s["start"].alias("until")))
+        rest = F.substring(text, F.element_at(reach, -1) + 1, F.length(text))
+        return F.concat(F.concat_ws("", _given(pieces, lambda p: F.transform(_parts(p, "struct<begin:int,until:int>"), part_text))),
+                        rest)
+
+    clean = _given(running(F.transform("_secrets", lambda s: s["end"]), lambda a, b: F.greatest(a, b)), without)
     changed = find_secrets(documents, rules, name="_secrets").withColumn(
         "text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
