@@ -60,7 +60,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: list[Column]) ->
     texts = documents.select(*key, normalized_words(F.col("text")).alias("words"))
     items = items.withColumn("words_key", F.xxhash64("item_words"))
     n, shift = F.size("item_words"), F.col("at") - F.col("item_at")
-    first, last = F.greatest(F.lit(0), -shift), F.least(n, F.size("words") - shift) - 1
+    # Where a text begins or ends inside a passage, the words it lacks count as differing.
+    edge = SPAN_WORDS - LEAST_EQUAL
+    first, last = F.greatest(F.lit(0), -shift - edge), F.least(n, F.size("words") - shift + edge) - 1
     if known.count() <= BROADCAST_SEEDS:
         hits = seeds(texts, "words").join(F.broadcast(index), "seed").join(F.broadcast(items), "words_key")
         # Every span that touches the hit is tried.
@@ -75,10 +77,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: list[Column]) ->
         hits = places.join(words, "text_key").join(items, "words_key").drop("text_key")
 
     def same(j):
-        return F.get("words", shift + j).eqNullSafe(F.get("item_words", j))
+        return (shift + j >= 0) & F.get("words", shift + j).eqNullSafe(F.get("item_words", j))
 
     def equal_words():
-        return F.size(F.filter(F.sequence(F.lit(0), n - 1), lambda j: (shift + j >= 0) & same(j)))
+        return F.size(F.filter(F.sequence(F.lit(0), n - 1), same))
 
     span = F.least(n, F.lit(SPAN_WORDS))
     spare = span - F.ceil(span * F.lit(LEAST_EQUAL / SPAN_WORDS) - 0.001).cast("int")
