@@ -163,6 +163,8 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Texts
         last = min(last, len(column))
         yield first, last, Texts(whole[ends[first]:ends[last]], ends[first:last + 1] - ends[first])
         first = last
+    # Workers live on between tasks: give back what this column's copies took.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(df: DataFrame, measure: Callable[[Texts], dict[str, np.ndarray]], fields: StructType,
