@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans import api, audit, batch, build, hvfhv, layout, maintenance, ml, models, nightly, quality, reports, routes, tip_backtest
+from ridelake.plans import api, audit, batch, build, hvfhv, layout, maintenance, market, ml, models, nightly, quality, reports, routes, tip_backtest
 from ridelake.streaming import jobs as streams
 
 JOBS = {
@@ -70,6 +70,7 @@ JOBS = {
     "tip_model_backtest": tip_backtest.tip_model_backtest_job,
     "yellow_rides_publish": streams.yellow_rides_publish_job,
     "nightly_revenue_upkeep": nightly.nightly_revenue_upkeep_job,
+    "zone_market_share": market.zone_market_share_job,
     "tip_regression": ml.tip_regression_job,
     "green_yellow_common_union": batch.green_yellow_common_union_job,
     "batch_revenue_report": batch.batch_revenue_report_job,
@@ -96,6 +97,7 @@ JOBS = {
     "green_stream_zone_windows": streams.green_stream_zone_windows_job,
     "green_stream_hourly_tips": streams.green_stream_hourly_tips_job,
     "green_stream_sessions": streams.green_stream_sessions_job,
+    "green_session_correction": streams.green_session_correction_job,
     "stream_sliding_count": streams.stream_sliding_count_job,
     "stream_upsert_replay": streams.stream_upsert_replay_job,
     "busiest_zone_windows": streams.busiest_zone_windows_job,

@@ -12,11 +12,16 @@ from ridelake.session import configure, open_namespace
 from ridelake.sources.tables import read_table
 
 
-def silver_trips(bronze: DataFrame, zones: DataFrame) -> DataFrame:
-    """Distinct trips that do not end before they begin, with zone and borough at both ends."""
+def valid_trips(bronze: DataFrame) -> DataFrame:
+    """Distinct trips that do not end before they begin."""
     source = [c for c in bronze.columns if c != "ingestion_date"]
     backwards = F.coalesce(F.col("dropoff_datetime") < F.col("pickup_datetime"), F.lit(False))
-    trips = bronze.select(*source).distinct().filter(~backwards)
+    return bronze.select(*source).distinct().filter(~backwards)
+
+
+def silver_trips(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+    """Valid trips with zone and borough at both ends."""
+    trips = valid_trips(bronze)
     places = lookup(zones.select(F.col("location_id").cast("int"), "borough", "zone"), "location_id")
     for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
         own = places.select(F.col("location_id").alias(column), F.col("zone").alias(f"{role}_zone"),

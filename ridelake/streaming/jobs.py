@@ -31,6 +31,7 @@ from ridelake.sources.messages import (
 )
 from ridelake.sources.tables import read_table
 from ridelake.streaming.corrections import run_corrected_totals
+from ridelake.streaming.sessions import run_corrected_sessions
 from ridelake.streaming.sinks import KeyedParquetSink, RunTotals, run_to_end
 from ridelake.streaming.windows import (
     chunked_session_counts,
@@ -144,6 +145,14 @@ def run_corrected_revenue(spark: SparkSession, source: TopicSource, target: Stre
     return run_corrected_totals(watermarked(_events(spark, source)), target.sink, target.checkpoint, size, available_now)
 
 
+def run_corrected_zone_sessions(spark: SparkSession, source: TopicSource, target: StreamTarget,
+                                gap: str = "5 minutes", available_now: bool = True) -> DataFrame:
+    """Sessions per pickup zone, stored when they close; a later trip starts, extends or joins stored sessions."""
+    configure(spark)
+    events = _events(spark, source).filter("PULocationID IS NOT NULL")
+    return run_corrected_sessions(watermarked(events), target.sink, target.checkpoint, gap, available_now)
+
+
 def late_drop_summary(totals: RunTotals) -> dict:
     """Micro-batches run, rows read and the final watermark of a finished run."""
     import datetime as dt
@@ -212,6 +221,11 @@ def ride_stream_hourly_revenue_job(spark: SparkSession, data_dir: str) -> DataFr
     return sink
 
 
+def green_session_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_corrected_zone_sessions(spark, captured_topic(data_dir, GREEN_TRIPS),
+                                       StreamTarget.new(spark, "green_sessions_corrected"))
+
+
 def stream_upsert_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 5-minute revenue job to the end, then replay the topic with a new checkpoint
     into the same keyed table."""
@@ -527,4 +541,12 @@ sessions AS (SELECT min(event_time) AS session_start, max(event_time) + INTERVAL
 SELECT * FROM sessions WHERE session_end <= (SELECT w FROM wm)
 """)
 
+GREEN_SESSION_CORRECTION_SQL = _over_events("green-trips", """
+, gaps AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY PULocationID ORDER BY event_time)
+                          <= INTERVAL '5 minutes' THEN 0 ELSE 1 END AS starts FROM events WHERE PULocationID IS NOT NULL),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY PULocationID ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM gaps)
+SELECT PULocationID, min(event_time) AS session_start, max(event_time) + INTERVAL '5 minutes' AS session_end,
+       CAST(count(*) AS BIGINT) AS num_trips FROM s GROUP BY PULocationID, sid
+""")
+
 STREAM_UPSERT_REPLAY_SQL = RIDE_STREAM_WINDOW_REVENUE_SQL

@@ -78,18 +78,30 @@ def chunked_session_counts(events: DataFrame, gap: str = "5 minutes", chunk: str
               .agg(F.count(F.lit(1)).alias("num_trips"))
               .select("PULocationID", "_chunk", F.col("s.start").alias("_start"),
                       F.col("s.end").alias("_end"), "num_trips"))
+    out = join_over_chunks(pieces)
+    return out.select(_wall(F.col("_start")).alias("session_start"), _wall(F.col("_end")).alias("session_end"),
+                      "PULocationID", "num_trips")
+
+
+def touching_joined(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Pieces of sessions (``_start``, ``_end``, ``num_trips``) of equal keys that touch or overlap, as one each."""
+    w = Window.partitionBy(*keys).orderBy("_start")
+    before = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    chained = (pieces.withColumn("_new", F.coalesce(F.col("_start") > before, F.lit(True)).cast("int"))
+               .withColumn("_group", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return chained.groupBy(*keys, "_group").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"),
+        F.sum("num_trips").cast("bigint").alias("num_trips")).drop("_group")
+
+
+def join_over_chunks(pieces: DataFrame) -> DataFrame:
+    """Whole sessions from pieces that touch no other piece of their zone and ``_chunk`` of time.
+
+    Only the first and last piece of a chunk can go on in another chunk, so only those are put in order per zone.
+    """
     edges = pieces.groupBy("PULocationID", "_chunk").agg(F.min("_start").alias("_first"),
                                                        F.max("_start").alias("_last"))
     marked = pieces.join(edges, ["PULocationID", "_chunk"]).withColumn(
         "_edge", (F.col("_start") == F.col("_first")) | (F.col("_start") == F.col("_last")))
     interior = marked.filter(~F.col("_edge")).select("PULocationID", "_start", "_end", "num_trips")
-    w = Window.partitionBy("PULocationID").orderBy("_start")
-    chained = (marked.filter(F.col("_edge"))
-               .withColumn("_new", F.coalesce(F.col("_start") > F.lag("_end").over(w), F.lit(True)).cast("int"))
-               .withColumn("_group", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    merged = chained.groupBy("PULocationID", "_group").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"),
-        F.sum("num_trips").cast("bigint").alias("num_trips")).drop("_group")
-    out = interior.unionByName(merged)
-    return out.select(_wall(F.col("_start")).alias("session_start"), _wall(F.col("_end")).alias("session_end"),
-                      "PULocationID", "num_trips")
+    return interior.unionByName(touching_joined(marked.filter("_edge"), "PULocationID"))

@@ -207,6 +207,12 @@ def test_late_trips_correct_stored_windows(spark, sf0001, scratch_dir):
     assert_same_rows(found, j.RIDE_STREAM_LATE_CORRECTION_SQL, sf0001)
 
 
+@pytest.mark.parametrize("data", ["sf0001", "odd"])
+def test_late_green_trips_correct_stored_sessions(spark, data, request):
+    folder = request.getfixturevalue(data)
+    assert_same_rows(j.green_session_correction_job(spark, folder), j.GREEN_SESSION_CORRECTION_SQL, folder)
+
+
 def test_published_yellow_trips_decode_to_the_same_trips(spark, odd):
     from ridelake.sources.messages import refused_messages
     sent = j.yellow_rides_publish_job(spark, odd).withColumns({
