@@ -3,6 +3,7 @@
 Partitioned writes first ``rebalance`` on the partition column: AQE splits a
 date that holds a large share of the rows over several tasks and merges small
 ones, so neither a hot date nor a long tail of tiny files decides the job time.
+Clustered writes are split by ranges of the clustering columns instead.
 Reads filter on the partition column so only matching folders are listed.
 """
 
@@ -14,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators.clustering import clustered
 from ridelake.operators.tables import read_partitioned, replace_partitions, store_table, write_partitions
 from ridelake.session import configure, run_dir, run_namespace
 from ridelake.sources.tables import read_table, table_path
@@ -31,14 +33,15 @@ def with_date(df: DataFrame, source: str, name: str) -> DataFrame:
 
 def write_by_date(df: DataFrame, path: str, date_col: str, cluster_by: Sequence[str] = (),
                   table: str | None = None) -> None:
-    """One folder per date; within each, rows sorted by ``cluster_by`` (NULL first).
+    """One folder per date; within each, rows clustered by up to four columns.
+
+    By one column they are sorted, NULL first. By several, every file of a large
+    date holds a small range of each, so a filter on any of them skips files.
 
     With ``table`` the folder is also a catalog table whose partitions the catalog
     tracks, so a date filter lists only the matching folders instead of all of them.
     """
-    out = df.hint("rebalance", date_col)
-    if cluster_by:
-        out = out.sortWithinPartitions(date_col, *[F.col(c).asc_nulls_first() for c in cluster_by])
+    out = clustered(df, date_col, cluster_by) if cluster_by else df.hint("rebalance", date_col)
     writer = out.write.mode("errorifexists").partitionBy(date_col)
     if table:
         writer.format("parquet").option("path", path).saveAsTable(table)
