@@ -21,8 +21,10 @@ from ridelake.llm.texts import Texts, mix, slices, with_text_columns
 # Sets with similarity 0.85 share one of the 25 bands of 5 slots but for one pair in two million.
 SLOTS = 127
 BANDS, BAND_SLOTS = 25, 5
-# Shingles (plus a fixed cost per set) compared in one task; larger groups are compared block by block.
+# Shingles (plus a fixed cost per set) compared in one task; larger groups are cut into blocks.
 BLOCK_WEIGHT, SET_WEIGHT = 4_000_000, 200
+# About so many sets of a large group are in each of its blocks.
+EVERYWHERE = 32
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -135,12 +137,56 @@ def linked(sets: list[np.ndarray], bands: np.ndarray, percent: int) -> list[tupl
     return links
 
 
-def _confirm(documents: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between set keys. ``groups`` names a document for every set that may have one."""
-    blocks = groups.groupBy("root").agg(F.sum(F.col("n_shingles") + SET_WEIGHT).alias("weight")).select(
-        "root", F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int").alias("blocks"))
+def _first_tasks(groups: DataFrame, large: DataFrame) -> DataFrame:
+    """Each set with the tasks that compare it: one block of its group.
+
+    Some sets of a ``large`` group are in all of its blocks. Near copies of
+    those in different blocks are linked through them.
+    """
+    blocks, block = F.coalesce("blocks", F.lit(1)), F.pmod(F.xxhash64("set_key"), F.coalesce("blocks", F.lit(1)))
+    everywhere = F.pmod(F.xxhash64("set_key", F.lit(1)), F.coalesce("sets", F.lit(1))) < EVERYWHERE
+    return groups.join(large, "root", "left").withColumn(
+        "tasks", F.when(everywhere, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(block))).drop("blocks", "sets")
+
+
+def _second_tasks(groups: DataFrame, large: DataFrame, joined: DataFrame) -> DataFrame:
+    """The sets of ``large`` groups with the tasks still needed once sets are ``joined`` (node, root) in components.
+
+    Sets outside the largest component of their group meet every set of the group.
+    """
+    named = groups.join(large, "root").join(joined.select(F.col("node").alias("set_key"), F.col("root").alias("part")),
+                                            "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
+    parts = named.groupBy("root", "part").agg(F.count(F.lit(1)).alias("n"), F.sum(_weight()).alias("weight"))
+    rest = parts.groupBy("root").agg(F.max(F.struct("n", "part", "weight")).alias("main"), F.sum("weight").alias("weight")).select(
+        "root", F.col("main.part").alias("main"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_WEIGHT).alias("rests")).filter("rests > 0")
+    block, own = F.pmod(F.xxhash64("set_key"), F.col("blocks")), F.pmod(F.xxhash64("set_key", F.lit(2)), F.col("rests"))
+    meets_rest = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1), lambda r: r * F.col("blocks") + block)
+    meets_all = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: own * F.col("blocks") + b)
+    return named.join(rest, "root").withColumn("tasks", F.when(F.col("part") == F.col("main"), meets_rest).otherwise(
+        F.array_union(meets_rest, meets_all))).select(*groups.columns, "tasks")
+
+
+def _weight():
+    return F.col("n_shingles") + SET_WEIGHT
+
+
+def confirmed(documents: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(node, root) of the components of linked sets. ``groups`` names a document for every set that may have a link."""
+    large = stored(groups.groupBy("root").agg(F.ceil(F.sum(_weight()) / BLOCK_WEIGHT).alias("blocks"),
+                                              F.count(F.lit(1)).alias("sets")).filter("blocks > 1"), "near_duplicates")
+    links = _compare(documents, _first_tasks(groups, large), shingle_words, percent)
+    joined = components(links, "near_duplicates")
+    if large.isEmpty():
+        return joined
+    more = _compare(documents, _second_tasks(groups, large, joined), shingle_words, percent)
+    return components(more.unionByName(joined.toDF("a", "b")), "near_duplicates")
+
+
+def _compare(documents: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets within each task of ``placed``."""
     chosen = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        groups.select("doc_id", "set_key", "root", "bands").join(blocks, "root"), "doc_id")
+        placed.select("doc_id", "set_key", "root", "bands", "tasks"), "doc_id")
 
     def expand(batches):
         for batch in batches:
@@ -151,16 +197,12 @@ def _confirm(documents: DataFrame, groups: DataFrame, shingle_words: int, percen
                 right = pa.array([k == w for k, w in zip(_set_keys(sets), rows.column("set_key").to_pylist())])
                 shingles = pa.array([s.tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(n) for n in ("set_key", "root", "bands", "blocks")] + [shingles],
-                    ["set_key", "root", "bands", "blocks", "shingles"]).filter(right)
+                    [rows.column(n) for n in ("set_key", "root", "bands", "tasks")] + [shingles],
+                    ["set_key", "root", "bands", "tasks", "shingles"]).filter(right)
 
-    sets = chosen.select("text", "set_key", "root", "bands", "blocks").mapInArrow(
-        expand, "set_key binary, root binary, bands array<long>, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = sets.withColumn("block", block).withColumn("other", other).select(
-        "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "set_key", "bands", "shingles")
+    sets = chosen.select("text", "set_key", "root", "bands", "tasks").mapInArrow(
+        expand, "set_key binary, root binary, bands array<long>, tasks array<long>, shingles binary")
+    tasks = sets.select("root", F.explode("tasks").alias("task"), "set_key", "bands", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
         keys = table.column("set_key").to_pylist()
@@ -171,7 +213,7 @@ def _confirm(documents: DataFrame, groups: DataFrame, shingle_words: int, percen
         return pa.table({"a": pa.array([keys[once[i]] for i, _ in links], pa.binary()),
                          "b": pa.array([keys[once[j]] for _, j in links], pa.binary())})
 
-    return tasks.groupBy("root", "low", "high").applyInArrow(compare, "a binary, b binary")
+    return tasks.groupBy("root", "task").applyInArrow(compare, "a binary, b binary")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,7 +237,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
     groups = able.join(groups.withColumnRenamed("node", "set_key"), "set_key")
 
-    links = components(_confirm(documents, groups, shingle_words, percent), "near_duplicates")
+    links = confirmed(documents, groups, shingle_words, percent)
     rooted = sets.select("set_key", "doc_id").join(links.withColumnRenamed("node", "set_key"), "set_key", "left")
     rooted = rooted.select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

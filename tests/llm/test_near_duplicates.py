@@ -59,6 +59,39 @@ def test_groups_compared_block_by_block(spark, monkeypatch):
     assert sorted(map(tuple, found)) == expected(rows, 3, 85)
 
 
+def test_second_comparison_finds_links_across_blocks(spark, monkeypatch):
+    # Texts that drift away from the first one: each is like its neighbours only, and blocks cut most links.
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 3_000)
+    monkeypatch.setattr(near_duplicates, "EVERYWHERE", 0)
+    rng = random.Random(8)
+    words, rows = [f"w{i}" for i in range(100)], []
+    for doc in range(60):
+        words[(doc * 37) % 100] = f"x{rng.random()}"
+        rows.append((doc, " ".join(words)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(documents, 3, 85).collect()
+    assert sorted(map(tuple, found)) == expected(rows, 3, 85)
+
+
+def test_work_grows_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 10_000)
+    monkeypatch.setattr(near_duplicates, "EVERYWHERE", 4)
+    compared = []
+    compare = near_duplicates._compare
+
+    def counted(documents, placed, *how):
+        compared.append(placed.agg(F.sum(F.size("tasks"))).first()[0] or 0)
+        return compare(documents, placed, *how)
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    text = " ".join(f"w{i}" for i in range(100))
+    for copies in (300, 1200):
+        documents = spark.range(copies).selectExpr("id AS doc_id", f"concat('{text} ', id) AS text")
+        compared.clear()
+        found = near_duplicates.near_duplicates(documents, 3, 85)
+        assert found.filter("component_id <> 0").isEmpty()
+        assert sum(compared) < 3 * copies
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(5, text), (3, text), (3, text), (9, text + " more"), (1, "other words here"), (None, text), (None, "z"), (7, None)]
