@@ -24,23 +24,28 @@ LEAST_QUALITY = 0.7
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality model, trained on the labelled ones among them, scores at least LEAST_QUALITY."""
     model = train(docs, read_corpus(spark, sf_dir, "labels"))
     return score_quality(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of near copies. Documents without an id all stay."""
     return drop_near_duplicates(docs)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no passage of a benchmark item, also not with some words replaced."""
     return remove_leaked(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with the credentials in their texts blanked out."""
     return redact(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The tokens of all documents, cut into pieces and laid out in sequences."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
