@@ -141,9 +141,7 @@ def trips_partitioned_clustered_job(spark: SparkSession, data_dir: str) -> DataF
 def partitioned_clustered_table(source: DataFrame, table: str) -> DataFrame:
     """A managed copy partitioned by dropoff date and sorted by vendor within each date."""
     dated = with_date(source, "tpep_dropoff_datetime", "dropoff_date")
-    (dated.hint("rebalance", "dropoff_date")
-     .sortWithinPartitions("dropoff_date", F.col("VendorID").asc_nulls_first())
-     .write.format("parquet").partitionBy("dropoff_date").saveAsTable(table))
+    clustered(dated, "dropoff_date", ["VendorID"]).write.format("parquet").partitionBy("dropoff_date").saveAsTable(table)
     return source.sparkSession.table(table)
 
 
