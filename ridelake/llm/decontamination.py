@@ -37,8 +37,8 @@ def seed_hash(words: Column, at: Column, mask: str) -> Column:
 def seeds(df: DataFrame, words: str) -> DataFrame:
     """One row for every window and mask, with the window's first word ``at`` and its ``seed``."""
     shortest = min(map(len, MASKS))
-    placed = df.filter(F.size(words) >= shortest).withColumn(
-        "at", F.explode(F.sequence(F.lit(0), F.size(words) - shortest)))
+    places = F.when(F.size(words) >= shortest, F.sequence(F.lit(0), F.size(words) - shortest))
+    placed = df.withColumn("at", F.explode(places))
     hashes = F.array(*[seed_hash(F.col(words), F.col("at"), mask) for mask in MASKS])
     return placed.withColumn("seed", F.explode(hashes)).filter("seed IS NOT NULL")
 
@@ -56,15 +56,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: list[Column]) ->
         F.size("item_words") > 0).distinct()
     known = stored(seeds(items, "item_words").select("seed", "item_id", "item_words", F.col("at").alias("item_at")),
                    "decontamination")
-    index = known.select("seed", F.xxhash64("item_words").alias("words_key"), "item_at").distinct()
+    index = known.select("seed", F.xxhash64("item_words").alias("words_key"), F.size("item_words").alias("item_size"),
+                         "item_at").distinct()
     texts = documents.select(*key, normalized_words(F.col("text")).alias("words"))
     items = items.withColumn("words_key", F.xxhash64("item_words"))
     n, shift = F.size("item_words"), F.col("at") - F.col("item_at")
+    # Only the words beside the item go on from a hit: a long text may have a great many hits.
+    start = F.greatest(shift, F.lit(0))
+    beside = F.slice("words", start + 1, F.greatest(F.lit(0), F.least(F.size("words"), shift + F.col("item_size")) - start))
     # Where a text begins or ends inside a passage, the words it lacks count as differing.
     edge = SPAN_WORDS - LEAST_EQUAL
-    first, last = F.greatest(F.lit(0), -shift - edge), F.least(n, F.size("words") - shift + edge) - 1
+    first, last = F.greatest(F.lit(0), -shift - edge), F.least(n, F.col("text_size") - shift + edge) - 1
     if known.count() <= BROADCAST_SEEDS:
-        hits = seeds(texts, "words").join(F.broadcast(index), "seed").join(F.broadcast(items), "words_key")
+        hits = seeds(texts, "words").join(F.broadcast(index), "seed")
+        hits = hits.withColumns({"beside": beside, "text_size": F.size("words")}).drop("words")
+        hits = hits.join(F.broadcast(items), "words_key")
         # Every span that touches the hit is tried.
         first = F.greatest(first, F.col("item_at") - SPAN_WORDS + 1)
         last = F.least(last, F.col("item_at") + max(map(len, MASKS)) + SPAN_WORDS - 2)
@@ -72,12 +78,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: list[Column]) ->
         # Places and seeds are shuffled alone. Texts join later, once for each way to lay an item beside them.
         texts = texts.withColumn("text_key", F.xxhash64("words"))
         places = seeds(texts, "words").drop("words").join(index, "seed")
-        places = places.groupBy(*texts.columns[:-2], "text_key", "words_key", shift.alias("at")).agg(F.lit(0).alias("item_at"))
+        places = places.groupBy(*texts.columns[:-2], "text_key", "words_key", "item_size",
+                                shift.alias("at")).agg(F.lit(0).alias("item_at"))
         words = texts.select("text_key", "words").dropDuplicates(["text_key"])
-        hits = places.join(words, "text_key").join(items, "words_key").drop("text_key")
+        hits = places.join(words, "text_key").withColumns({"beside": beside, "text_size": F.size("words")})
+        hits = hits.drop("text_key", "words").join(items, "words_key")
 
     def same(j):
-        return (shift + j >= 0) & F.get("words", shift + j).eqNullSafe(F.get("item_words", j))
+        return (shift + j >= 0) & F.get("beside", shift + j - start).eqNullSafe(F.get("item_words", j))
 
     def equal_words():
         return F.size(F.filter(F.sequence(F.lit(0), n - 1), same))

@@ -49,6 +49,17 @@ def test_finds_edited_passages_and_nothing_else(spark):
     assert all(r.equal_words == r.item_words for r in whole)
 
 
+@pytest.mark.parametrize("broadcast", [0, decontamination.BROADCAST_SEEDS])
+def test_many_hits_in_a_long_text_fit_in_memory(spark, monkeypatch, broadcast):
+    # Made-up text: if every hit held all of its words, the hits would take some 10 GB.
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast)
+    text = " ".join(word for _ in range(800) for word in ITEMS[0] + passage(60))
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(ITEMS[0]))], "item_id long, text string")
+    found = decontamination.find_leaks(documents, benchmark, [F.col("doc_id")]).collect()
+    assert [tuple(r) for r in found] == [(1, 0, 0, 15, 15)]
+
+
 def test_both_join_plans_find_the_same(spark, monkeypatch):
     documents, benchmark, leaks = tables(spark)
     monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 0)
