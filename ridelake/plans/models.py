@@ -121,11 +121,13 @@ def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
         UNIONED_COLUMNS, defaults)
 
 
-def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def trips_clean(unioned: DataFrame, payment_types: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Payment description, one row per trip key (earliest dropoff wins), then the trip id.
 
     The id is a function of the key alone, so it is computed after the dedup, on
-    the reduce side, once per kept row.
+    the reduce side, once per kept row. ``in_ranges`` deals the trips by ranges of
+    service and pickup time: the dedup needs no other shuffle, and nor does a
+    table partitioned by service and month that is written from the result.
     """
     payments = lookup(payment_types.select(F.col("payment_type").cast("int").alias("_code"),
                                            F.col("description")), "_code")
@@ -135,6 +137,8 @@ def trips_clean(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
                  .select(*coded.columns,
                          F.coalesce(F.col("description"), F.lit("Unknown"))
                          .alias("payment_type_description")))
+    if in_ranges:
+        described = described.repartitionByRange("service_type", "pickup_datetime", "pickup_location_id", "vendor_id")
     tie_break = [c for c in described.columns if c not in TRIP_KEY and c != "dropoff_datetime"]
     kept = keep_first(described, TRIP_KEY, nulls_last_order(["dropoff_datetime", *tie_break]))
     return kept.select(surrogate_key(*TRIP_KEY).alias("trip_id"), *described.columns)
@@ -201,21 +205,22 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 # Jobs over a data folder
 # ---------------------------------------------------------------------------
 
-def _clean_trips(spark: SparkSession, data_dir: str, pickup_after=None) -> DataFrame:
+def _clean_trips(spark: SparkSession, data_dir: str, pickup_after=None, in_ranges: bool = False) -> DataFrame:
     green = stg_green(read_table(spark, data_dir, "green_trips"), pickup_after=pickup_after)
     yellow = stg_yellow(read_table(spark, data_dir, "yellow_trips"), pickup_after=pickup_after)
-    return trips_clean(trips_unioned(green, yellow), read_table(spark, data_dir, "payment_types"))
+    return trips_clean(trips_unioned(green, yellow), read_table(spark, data_dir, "payment_types"), in_ranges)
 
 
-def build_fact(spark: SparkSession, data_dir: str, pickup_after=None) -> DataFrame:
+def build_fact(spark: SparkSession, data_dir: str, pickup_after=None, in_ranges: bool = False) -> DataFrame:
     """The trip fact over the raw green and yellow rows, checked against its contract.
 
     With ``pickup_after`` only raw rows picked up strictly later are read. The
     pickup time is part of the trip key, so this yields exactly the fact rows
-    with a later pickup, without building the rest of the fact.
+    with a later pickup, without building the rest of the fact. ``in_ranges``
+    deals the rows by ranges of service and pickup time, ready to be stored.
     """
     configure(spark)
-    fact = fct_trips(_clean_trips(spark, data_dir, pickup_after), read_table(spark, data_dir, "taxi_zones"))
+    fact = fct_trips(_clean_trips(spark, data_dir, pickup_after, in_ranges), read_table(spark, data_dir, "taxi_zones"))
     return enforce_contract(fact, FCT_TRIPS_CONTRACT)
 
 

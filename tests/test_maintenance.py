@@ -168,3 +168,15 @@ def test_missing_column_is_an_error(spark, scratch_dir, sf0001):
     yellow.withColumnRenamed("VendorID", "vendor").write.parquet(f"{scratch_dir}/yellow_trips.parquet")
     with pytest.raises(ValueError, match="VendorID"):
         read_table(spark, scratch_dir, "yellow_trips")
+
+
+def test_fact_is_stored_after_one_shuffle(spark, sf0001, scratch_dir):
+    fact = models.build_fact(spark, sf0001, in_ranges=True)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning(vendor_id" not in plan and "Exchange hashpartitioning(service_type" not in plan
+    store = mt.FactStore(spark, f"{scratch_dir}/fact_in_ranges")
+    stored = store.write_full(fact, in_ranges=True)
+    expected = models.build_fact(spark, sf0001)
+    assert stored.count() == expected.count() > 0
+    assert expected.exceptAll(stored).isEmpty()
