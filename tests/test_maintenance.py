@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.quality import ContractViolation, enforce_contract
-from ridelake.operators.tables import DuplicateKeys, RowsOutsideSlice, replace_slice
+from ridelake.operators.tables import DuplicateKeys, RowsOutsideSlice, replace_slice, touched_partitions
 from ridelake.plans import batch, ingest
 from ridelake.plans import maintenance as mt
 from ridelake.plans import models
@@ -180,3 +180,17 @@ def test_fact_is_stored_after_one_shuffle(spark, sf0001, scratch_dir):
     expected = models.build_fact(spark, sf0001)
     assert stored.count() == expected.count() > 0
     assert expected.exceptAll(stored).isEmpty()
+
+
+def test_rows_of_touched_partitions_are_not_shuffled(spark, scratch_dir):
+    rows = spark.range(40).selectExpr("id", "nullif(id % 4, 3) AS part")
+    rows.write.partitionBy("part").parquet(f"{scratch_dir}/touched")
+    current = spark.read.parquet(f"{scratch_dir}/touched")
+    near = touched_partitions(current, rows.filter("part = 1 OR part IS NULL").repartition(3), ["part"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = near.select("*")
+        assert "BroadcastHashJoin" in near._jdf.queryExecution().executedPlan().toString()
+        assert {r.id for r in near.collect()} == {i for i in range(40) if i % 4 in (1, 3)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
