@@ -44,8 +44,8 @@ BUNDLE_BYTES = 1 << 22
 KEY_BITS = 56
 # Hashes that stand for the start and the end of a text.
 START_HASH, END_HASH = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
-# Bundles from which the weights of the word predictors (3 x LEVELS numbers) are learned.
-LEVELS, LEARNING_BUNDLES = 40, 16
+# The word predictors have 3 x LEVELS weights.
+LEVELS = 40
 
 
 def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -404,15 +404,18 @@ def mix_words(shares: np.ndarray, levels: np.ndarray, lower: np.ndarray, spelled
     return found
 
 
-def learn_levels(times: np.ndarray, contexts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+def learn_levels(times: np.ndarray, contexts: np.ndarray, spelled: np.ndarray, lower: np.ndarray | None = None) -> np.ndarray:
     """How much weight each level left to the simpler predictors, and of how much (2 x 3 x LEVELS).
 
-    Every token is predicted from the counts without itself.
+    Every token is predicted from the counts without itself. Weights that
+    earlier texts gave (``lower``) need only a few more steps.
     """
     shares, levels = (times - 1) / np.maximum(contexts - 1, 1), _level(contexts - 1)
-    lower = np.full((3, LEVELS), 0.5)
-    lower[:, 0] = 1
-    for _ in range(20):
+    steps = 20 if lower is None else 3
+    if lower is None:
+        lower = np.full((3, LEVELS), 0.5)
+        lower[:, 0] = 1
+    for _ in range(steps):
         found, reached, sums = mix_words(shares, levels, lower, spelled), np.ones(len(spelled)), np.zeros((2, 3, LEVELS))
         for k in (2, 1, 0):
             sums[1, k] = np.bincount(levels[k], reached, LEVELS)
@@ -487,12 +490,14 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str]) -> DataFrame:
                 yield table.slice(first, last - first), texts, begins, own, contexts, spelling(texts, places, begins[-1])
 
     def weigh(batches):
+        total = np.zeros((2, 3, LEVELS))
         for batch in batches:
             for rows, _, begins, own, contexts, spelled in counted(batch):
                 chosen = np.repeat(rows.column("__learn").to_numpy(), np.diff(begins))
                 if chosen.any():
-                    sums = learn_levels(own[:, chosen], contexts[:, chosen], 10 ** np.maximum(spelled[chosen], -280))
-                    yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+                    total += learn_levels(own[:, chosen], contexts[:, chosen], 10 ** np.maximum(spelled[chosen], -280),
+                                          _lower(total) if total.any() else None)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     def run(batches):
         for batch in batches:
@@ -513,8 +518,7 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str]) -> DataFrame:
                         pa.array(np.full(len(size), all_tokens)), pa.array(base), pa.array(score), bits],
                     keep + ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
-    some = F.pmod(F.xxhash64("bundle"), F.lit(max(1, n_bundles // LEARNING_BUNDLES))) == 0
-    learned = bundles.filter(some).join(replies, "bundle").select("rows", "replies").mapInArrow(weigh, "sums binary")
+    learned = bundles.join(replies, "bundle").select("rows", "replies").mapInArrow(weigh, "sums binary")
     lower = _lower(sum((np.frombuffer(row.sums).reshape(2, 3, LEVELS) for row in learned.toLocalIterator()),
                        np.zeros((2, 3, LEVELS))))
     fields = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)

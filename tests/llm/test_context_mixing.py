@@ -94,3 +94,14 @@ def test_rare_words_count_among_many(spark):
     found = {r.doc_id: r.score for r in context_mixing.score_texts(frame, "learn", ["doc_id"]).collect()}
     # Half as frequent: 0.3 less for each word.
     assert found[201] - found[200] > -0.5 * 200
+
+
+def test_weights_are_learned_from_every_text(spark, monkeypatch):
+    # Made-up texts in so many partitions that each has a bundle of its own.
+    rows = [(i, " ".join(f"w{i * k % 37}" for k in range(1 + i % 9)), i % 5 != 0) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(40)
+    seen, lower = [], context_mixing._lower
+    monkeypatch.setattr(context_mixing, "_lower", lambda sums: seen.append(sums) or lower(sums))
+    context_mixing.score_texts(documents, "learn", ["doc_id"])
+    # Every learned word and end weighs one at the last predictor.
+    assert round(seen[-1][1, 2].sum()) == sum(len(text.split()) + 1 for _, text, learn in rows if learn)
