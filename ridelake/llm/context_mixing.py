@@ -36,7 +36,7 @@ PRIOR = 0.3
 # Distinct words that one task counts and learns from.
 WORDS_PER_TASK = 400_000
 GATES, STEPS = 24, 33
-# Commonest words, whose spelling scores every task gets; it works out those of all others.
+# Commonest words, whose spelling scores every task gets; bundles are sent those of their other words.
 COMMON_TOKENS = 1 << 18
 # Texts are bundled up to about this many bytes; a bundle asks for the count of each of its keys once.
 BUNDLE_BYTES = 1 << 22
@@ -191,7 +191,7 @@ def word_counts(documents: DataFrame, learn: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([words, pa.array(counts[a:a + 200_000])], ["word", "n"])
 
     def run(batches):
-        parts, texts_read = [], 0
+        parts, texts_read, texts_seen = [], 0, 0
         for batch in batches:
             learns = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             for start, end, texts in slices(batch.column(0)):
@@ -200,6 +200,7 @@ def word_counts(documents: DataFrame, learn: str) -> DataFrame:
                 learned = learns[start:end]
                 parts.append((keys, np.bincount(inverse, learned[texts.word_text], len(keys)), *spell(texts, first)))
                 texts_read += int(learned.sum())
+                texts_seen += texts.count
                 if sum(len(p[0]) for p in parts) > 1_500_000:
                     parts = [merge(parts)]
                     if len(parts[0][0]) > 1_000_000:
@@ -207,7 +208,7 @@ def word_counts(documents: DataFrame, learn: str) -> DataFrame:
                         parts = []
         if parts:
             yield from emit(parts)
-        if texts_read:
+        if texts_seen:
             yield pa.RecordBatch.from_arrays([pa.array([bytes([END])], pa.binary()), pa.array([texts_read])], ["word", "n"])
 
     flagged = documents.select(F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -224,16 +225,19 @@ def _spelled(batch: pa.RecordBatch):
 
 
 def score_words(words: DataFrame, model: ContextModel) -> DataFrame:
-    """(token, score): every word by hash, with the log10 probability of its spelling."""
+    """(token, n, score): every word and the end by key, with its number and the log10 probability of its spelling."""
     shared = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in filter(len, batches):
-            symbols, cuts, _ = _spelled(batch)
+            symbols, cuts, times = _spelled(batch)
             tokens = Texts(symbols, cuts).hashes(cuts[:-1], cuts[1:] - 1, lower=True)
+            tokens[np.diff(cuts) == 1] = END_HASH
+            scores = shared.value.word_scores(symbols, cuts).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens.view(np.int64)), pa.array(shared.value.word_scores(symbols, cuts))], ["token", "score"])
-    return words.mapInArrow(run, "token long, score double")
+                [pa.array(keys_of(tokens, np.zeros(1, dtype=np.int64), 0).view(np.int64)), pa.array(times), pa.array(scores)],
+                ["token", "n", "score"])
+    return words.mapInArrow(run, "token long, n long, score float")
 
 
 def fit(words: DataFrame) -> ContextModel:
@@ -260,7 +264,7 @@ def fit(words: DataFrame) -> ContextModel:
 
     counts = np.zeros((BASES[-1], 2), dtype=np.float32)
     parts = words.mapInArrow(count, "at long, counts binary").groupBy("at").applyInArrow(add, "at long, counts binary")
-    for row in parts.toLocalIterator():
+    for row in stored(parts, "context_mixing").collect():
         part = np.frombuffer(row.counts, dtype=np.float32).reshape(-1, 2)
         counts[row.at:row.at + len(part)] = part
 
@@ -304,6 +308,10 @@ def unpack(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
+def unpack_scores(packed: bytes, size: int) -> np.ndarray:
+    return unpack(packed, size).astype(np.uint32).view(np.float32)
+
+
 def bundled(documents: DataFrame) -> DataFrame:
     """(bundle, rows): the rows of some texts as one value, which stays whole from step to step."""
     at = documents.columns.index("__text")
@@ -330,61 +338,133 @@ def bundled(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "bundle long, rows binary")
 
 
-def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys (3 x tokens) of every word or end alone, after one and after two words; where texts begin; the words' places."""
+def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word and end in their order, and where texts begin."""
     begins = texts.word_ends + np.arange(texts.count + 1)
-    places = np.arange(len(texts.words[0])) + texts.word_text
     tokens = np.full(begins[-1], END_HASH)
-    tokens[places] = texts.hashes(*texts.words, lower=True)
-    keys, before = [mix(tokens)], tokens
-    for _ in range(2):
-        earlier = np.empty_like(tokens)
-        earlier[1:] = before[:-1]
-        earlier[begins[:-1]] = START_HASH
-        before = mix(mix(earlier) + tokens)
-        keys.append(before)
-    return np.stack(keys) >> np.uint64(64 - KEY_BITS), begins, places
+    tokens[np.arange(len(texts.words[0])) + texts.word_text] = texts.hashes(*texts.words, lower=True)
+    return tokens, begins
 
 
-def _bundle_keys(rows: bytes):
-    """The rows of a bundle, its slices of texts with their keys, its distinct keys in order, and each token's place in them."""
+def keys_of(tokens: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
+    """Key of every token together with the ``order`` tokens before it; texts begin at ``begins``, which may end with their end."""
+    keys = tokens if order else mix(tokens)
+    for _ in range(order):
+        earlier = np.empty_like(tokens)
+        earlier[1:] = keys[:-1]
+        earlier[begins[begins < len(tokens)]] = START_HASH
+        keys = mix(mix(earlier) + tokens)
+    return keys >> np.uint64(64 - KEY_BITS)
+
+
+def distinct_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some sorted values, and where each begins."""
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, dtype=np.int64)
+    return values[first], first
+
+
+def places_in(distinct: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted distinct keys. Keys are spread evenly, so it is near where its first bits begin."""
+    bits = len(distinct).bit_length()
+    shift = np.uint64(KEY_BITS - bits)
+    begins = np.zeros((1 << bits) + 1, dtype=np.int64)
+    np.cumsum(np.bincount((distinct >> shift).view(np.int64), minlength=1 << bits), out=begins[1:])
+    places = begins[(keys >> shift).view(np.int64)]
+    behind = np.flatnonzero(distinct[places] < keys)
+    while len(behind):
+        places[behind] += 1
+        behind = behind[distinct[places[behind]] < keys[behind]]
+    return places
+
+
+def _opened(rows: bytes):
+    """The rows of a bundle, and its slices of texts with their tokens and where texts begin."""
     table = pa.ipc.open_stream(rows).read_all().combine_chunks()
-    parts = [(first, last, texts, *token_keys(texts)) for first, last, texts in slices(table.column("__text"))]
-    distinct, place = np.unique(np.concatenate([p[3] for p in parts], axis=1), return_inverse=True)
-    return table, parts, distinct, place.reshape(3, -1)
+    return table, [(first, last, texts, *tokens_of(texts)) for first, last, texts in slices(table.column("__text"))]
+
+
+ASKED = "bundle long, bucket long, size long, keys binary, times binary, scores binary"
 
 
-def key_counts(bundles: DataFrame, buckets_log2: int) -> DataFrame:
-    """(bundle, replies): for each bundle how often each of its distinct keys occurs in all texts learned from."""
+def packed_buckets(bundle: int | None, order: int, buckets_log2: int, keys: np.ndarray, times: np.ndarray,
+                   scores: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted keys with their numbers (and scores), one row for each bucket of keys."""
+    limits = np.arange((1 << buckets_log2) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - buckets_log2)
+    cuts = np.searchsorted(keys, limits)
+    own = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    return pa.RecordBatch.from_arrays([
+        pa.array([bundle] * len(own), pa.int64()), pa.array([(order << buckets_log2) + k for k, _, _ in own], pa.int64()),
+        pa.array([b - a for _, a, b in own], pa.int64()),
+        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in own], pa.binary()),
+        pa.array([pack(times[a:b]) for _, a, b in own], pa.binary()),
+        pa.array([None if scores is None else pack(scores[a:b].view(np.uint32)) for _, a, b in own], pa.binary())],
+        ["bundle", "bucket", "size", "keys", "times", "scores"])
+
+
+def packed_scores(scored: DataFrame, common: np.ndarray, buckets_log2: int) -> DataFrame:
+    """Scores of all words but the ``common`` ones, packed like what bundles ask for in ``key_counts``."""
+    shared = scored.sparkSession.sparkContext.broadcast(common)
+
+    def run(batches):
+        held = []
+
+        def packed():
+            keys, scores = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(keys)
+            order = order[~np.isin(keys[order], shared.value)]
+            return packed_buckets(None, 0, buckets_log2, keys[order], np.zeros(len(keys), dtype=np.uint64), scores[order])
+        for batch in batches:
+            held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            if sum(len(keys) for keys, _ in held) > WORDS_PER_TASK:
+                yield packed()
+                held = []
+        if held:
+            yield packed()
+    return scored.select("token", "score").mapInArrow(run, ASKED)
+
+
+def key_counts(bundles: DataFrame, orders: tuple[int, ...], buckets_log2: int, scored: DataFrame | None = None) -> DataFrame:
+    """(bundle, bucket, size, times, scores): how often each distinct key of a bundle occurs in all texts learned from.
+
+    Keys are those of words (order 0), pairs (1) and triples (2). Bundles also
+    get the ``scored`` scores of their words, and 0 for other words.
+    """
     def ask(batches):
         for batch in batches:
             for number, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
-                table, parts, distinct, place = _bundle_keys(rows.as_py())
-                learns = table.column("__learn").to_numpy().astype(float)
-                weigh = np.concatenate([np.repeat(learns[first:last], np.diff(begins)) for first, last, _, _, begins, _ in parts])
-                times = np.bincount(place.ravel(), np.tile(weigh, 3), len(distinct)).astype(np.uint64)
-                limits = np.arange((1 << buckets_log2) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - buckets_log2)
-                cuts = np.searchsorted(distinct, limits)
-                own = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(own)), pa.array([k for k, _, _ in own]), pa.array([b - a for _, a, b in own]),
-                     pa.array([pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for _, a, b in own], pa.binary()),
-                     pa.array([pack(times[a:b]) for _, a, b in own], pa.binary())],
-                    ["bundle", "bucket", "size", "keys", "times"])
+                table, parts = _opened(rows.as_py())
+                learns = table.column("__learn").to_numpy().astype(np.uint64)
+                weigh = np.concatenate([np.repeat(learns[first:last], np.diff(begins)) for first, last, _, _, begins in parts])
+                for order in orders:
+                    keys = np.concatenate([keys_of(tokens, begins, order) for _, _, _, tokens, begins in parts])
+                    # The last bit tells whether the key is learned from here.
+                    keys = np.sort(keys << np.uint64(1) | weigh)
+                    distinct, first = distinct_sorted(keys >> np.uint64(1))
+                    yield packed_buckets(number, order, buckets_log2, distinct, np.add.reduceat(keys & np.uint64(1), first))
 
     def reply(asked: pa.Table) -> pa.Table:
         sizes = asked.column("size").to_pylist()
         keys = np.concatenate([np.cumsum(unpack(k.as_py(), n)) for k, n in zip(asked.column("keys"), sizes)])
         times = np.concatenate([unpack(t.as_py(), n) for t, n in zip(asked.column("times"), sizes)])
-        _, place = np.unique(keys, return_inverse=True)
-        totals = np.bincount(place, times).astype(np.uint64)[place]
-        parts = np.split(totals, np.cumsum(sizes)[:-1])
-        return pa.table([asked.column("bundle"), asked.column("bucket"), asked.column("size"),
-                         pa.array([pack(p) for p in parts], pa.binary())], ["bundle", "bucket", "size", "times"])
-
-    asked = bundles.mapInArrow(ask, "bundle long, bucket long, size long, keys binary, times binary")
-    replies = asked.groupBy("bucket").applyInArrow(reply, "bundle long, bucket long, size long, times binary")
-    return replies.groupBy("bundle").agg(F.sort_array(F.collect_list(F.struct("bucket", "size", "times"))).alias("replies"))
+        distinct, _ = distinct_sorted(np.sort(keys))
+        place = places_in(distinct, keys)
+        cuts = np.cumsum(sizes)[:-1]
+        totals = np.split(np.bincount(place, times).astype(np.uint64)[place], cuts)
+        scores, places = np.zeros(len(distinct), dtype=np.float32), np.split(place, cuts)
+        given = [s.as_py() for s in asked.column("scores")]
+        for own, found, size in zip(places, given, sizes):
+            if found is not None:
+                scores[own] = unpack_scores(found, size)
+        chosen = [i for i, bundle in enumerate(asked.column("bundle").to_pylist()) if bundle is not None]
+        return pa.table([asked.column(name).take(chosen) for name in ("bundle", "bucket", "size")] + [
+            pa.array([pack(totals[i]) for i in chosen], pa.binary()),
+            pa.array([pack(scores[places[i]].view(np.uint32)) for i in chosen], pa.binary())],
+            ["bundle", "bucket", "size", "times", "scores"])
+
+    asked = bundles.mapInArrow(ask, ASKED)
+    if scored is not None:
+        asked = asked.unionByName(scored)
+    return asked.groupBy("bucket").applyInArrow(reply, "bundle long, bucket long, size long, times binary, scores binary")
 
 
 def _level(times: np.ndarray) -> np.ndarray:
@@ -443,65 +523,96 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str]) -> DataFrame:
     prediction is even.
     """
     words = stored(word_counts(documents, learn), "context_mixing")
-    words = words.repartition(1 + words.count() // WORDS_PER_TASK)
+    words = stored(words.repartition(1 + words.count() // WORDS_PER_TASK), "context_mixing")
     known = words.filter("n > 0")
     all_tokens, vocabulary, texts_learned = known.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
         F.coalesce(F.sum(F.when(F.length("word") == 1, F.col("n"))), F.lit(0))).first()
-    model = fit(known)
-    end = float(model.word_scores(np.array([END], dtype=np.uint8), np.array([0, 1]))[0])
-    often = words.filter(F.length("word") > 1).orderBy(F.desc("n"), "word").limit(COMMON_TOKENS)
-    common = score_words(often, model).toPandas()
-    # Unsigned hashes in order, and scores; at most COMMON_TOKENS of them.
-    tokens = common["token"].to_numpy(dtype=np.int64).view(np.uint64)
+    scored = stored(score_words(words, fit(known)), "context_mixing")
+    often = scored.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas()
+    # Keys in order, and scores; at most COMMON_TOKENS of them.
+    tokens = often["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    shared = documents.sparkSession.sparkContext.broadcast((model, tokens[order], common["score"].to_numpy(dtype=float)[order]))
+    tokens, scores = tokens[order], often["score"].to_numpy(dtype=np.float32)[order]
+    common = documents.sparkSession.sparkContext.broadcast((tokens, scores))
 
     bundles = stored(bundled(documents.select(*keep, F.col("text").cast("string").alias("__text"),
                                               F.coalesce(learn, F.lit(False)).alias("__learn"))), "context_mixing")
-    n_bundles = bundles.count()
-    replies = stored(key_counts(bundles, max(4, (n_bundles // 4).bit_length())), "context_mixing")
-
-    def spelling(texts: Texts, places: np.ndarray, size: int) -> np.ndarray:
-        """log10 probability of the spelling of every token."""
-        model, tokens, scores = shared.value
-        hashes, first, inverse = np.unique(texts.hashes(*texts.words, lower=True), return_index=True, return_inverse=True)
-        at = np.minimum(np.searchsorted(tokens, hashes), max(len(tokens) - 1, 0))
-        is_common = tokens[at] == hashes if len(tokens) else np.zeros(len(hashes), dtype=bool)
-        own = np.empty(len(hashes))
-        own[is_common] = scores[at[is_common]]
-        own[~is_common] = model.word_scores(*spell(texts, first[~is_common]))
-        found = np.full(size, end)
-        found[places] = own[inverse]
-        return found
+    buckets_log2 = max(4, (bundles.count() // 4).bit_length())
+    # One after the other, so that the keys of triples are not on disk together with the others.
+    replies = stored(key_counts(bundles, (0, 1), buckets_log2, packed_scores(scored, tokens, buckets_log2)), "context_mixing")
+    replies = replies.unionByName(stored(key_counts(bundles, (2,), buckets_log2), "context_mixing"))
+    replies = replies.withColumn("order", F.shiftright("bucket", buckets_log2)).groupBy("bundle").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "order", "size", "times", "scores"))).alias("replies"))
+
+    def contexts_of(own, begins):
+        """How often what comes before each token occurs in the texts learned from, for each predictor."""
+        contexts = np.full(own.shape, float(all_tokens))
+        contexts[1:, 1:] = own[:2, :-1]
+        contexts[1:, begins[:-1]] = texts_learned
+        return contexts
 
-    def counted(batch):
-        """For every slice of texts: its rows, where texts begin, and each token's counts, contexts' counts and spelling."""
-        for rows, replies in zip(batch.column(0), batch.column(1)):
-            table, parts, _, place = _bundle_keys(rows.as_py())
-            times = np.concatenate([unpack(r["times"], r["size"]) for r in replies.as_py()]).astype(float)
-            done = 0
-            for first, last, texts, keys, begins, places in parts:
-                own = times[place[:, done:done + begins[-1]]]
-                done += begins[-1]
-                contexts = np.full(own.shape, float(all_tokens))
-                contexts[1:, 1:] = own[:2, :-1]
-                contexts[1:, begins[:-1]] = texts_learned
-                yield table.slice(first, last - first), texts, begins, own, contexts, spelling(texts, places, begins[-1])
-
-    def weigh(batches):
+    def count(batches):
+        """Each bundle's rows with all sums but the score, its tokens' counts and spelling, and what its weights learn."""
         total = np.zeros((2, 3, LEVELS))
         for batch in batches:
-            for rows, _, begins, own, contexts, spelled in counted(batch):
-                chosen = np.repeat(rows.column("__learn").to_numpy(), np.diff(begins))
-                if chosen.any():
-                    total += learn_levels(own[:, chosen], contexts[:, chosen], 10 ** np.maximum(spelled[chosen], -280),
-                                          _lower(total) if total.any() else None)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+            for rows, replies in zip(batch.column(0), batch.column(1)):
+                table, parts = _opened(rows.as_py())
+                replies = replies.as_py()
+                own = []
+                for order in range(3):
+                    keys = np.concatenate([keys_of(tokens, begins, order) for _, _, _, tokens, begins in parts])
+                    distinct, _ = distinct_sorted(np.sort(keys))
+                    place = places_in(distinct, keys)
+                    times = np.concatenate([unpack(r["times"], r["size"]) for r in replies if r["order"] == order])
+                    own.append(times[place].astype(float))
+                    if order == 0:
+                        words_of, word_times = place, times
+                        scores = np.concatenate([unpack_scores(r["scores"], r["size"]) for r in replies if r["order"] == 0])
+                        often = np.flatnonzero(scores == 0)
+                        scores[often] = common.value[1][np.searchsorted(common.value[0], distinct[often])]
+                own, spelled = np.stack(own), scores[words_of].astype(float)
+                sums, done, measured = np.zeros_like(total), 0, []
+                for first, last, texts, _, begins in parts:
+                    part = slice(done, done + begins[-1])
+                    done += begins[-1]
+                    chosen = np.repeat(table.column("__learn").to_numpy()[first:last], np.diff(begins))
+                    if chosen.any():
+                        contexts = contexts_of(own[:, part], begins)
+                        found = learn_levels(own[:, part][:, chosen], contexts[:, chosen],
+                                             10 ** np.maximum(spelled[part][chosen], -280), _lower(total) if total.any() else None)
+                        total += found
+                        sums += found
+                    base = np.log10((own[0, part] + 1) / (all_tokens + vocabulary + 1))
+                    measured.append((np.diff(begins), sums_between(own[0, part] > 0, begins), sums_between(base, begins),
+                                     np.diff(texts.ends)))
+                kept = pa.table([table.column(i) for i in range(len(keep))] + [np.concatenate(x) for x in zip(*measured)],
+                                [*keep, "n_tokens", "n_known", "base_score", "size"])
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(kept)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x]) for x in (sums.tobytes(), sink.getvalue().to_pybytes(), len(word_times), pack(words_of),
+                                             pack(word_times), pack(scores.view(np.uint32)), pack(own[1]), pack(own[2]))],
+                    ["sums", "rows", "n_words", "words", "word_times", "scores", "pairs", "triples"])
+
+    counted = stored(bundles.join(replies, "bundle").select("rows", "replies").mapInArrow(
+        count, "sums binary, rows binary, n_words long, words binary, word_times binary, scores binary, pairs binary, triples binary"),
+        "context_mixing")
+    lower = _lower(sum((np.frombuffer(row.sums).reshape(2, 3, LEVELS) for row in counted.select("sums").collect()),
+                       np.zeros((2, 3, LEVELS))))
 
     def run(batches):
         for batch in batches:
-            for rows, texts, begins, own, contexts, spelled in counted(batch):
+            for row in range(len(batch)):
+                rows, n_words, words_of, word_times, scores, pairs, triples = (batch.column(i)[row].as_py() for i in range(1, 8))
+                table = pa.ipc.open_stream(rows).read_all().combine_chunks()
+                n_tokens, n_known, base, size = (table.column(len(keep) + i).to_numpy() for i in range(4))
+                begins = np.concatenate([[0], np.cumsum(n_tokens)])
+                place = unpack(words_of, begins[-1]).astype(np.int64)
+                own = np.stack([unpack(word_times, n_words)[place], unpack(pairs, begins[-1]), unpack(triples, begins[-1])]).astype(float)
+                spelled = unpack_scores(scores, n_words).astype(float)[place]
+                contexts = contexts_of(own, begins)
                 levels = _level(contexts)
                 counted_share = mix_words(own / np.maximum(contexts, 1), levels, lower, np.zeros(len(spelled)))[-1]
                 left = lower[0][levels[0]] * lower[1][levels[1]] * lower[2][levels[2]]
@@ -509,20 +620,15 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str]) -> DataFrame:
                 with np.errstate(divide="ignore"):
                     chance = np.logaddexp(np.log(counted_share), np.log(left) + spelled * np.log(10))
                 score = sums_between(chance / np.log(10), begins)
-                size = np.diff(texts.ends)
                 bits = pa.array(-score * np.log2(10) / np.maximum(size, 1), mask=size == 0)
-                base = sums_between(np.log10((own[0] + 1) / (all_tokens + vocabulary + 1)), begins)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(i).combine_chunks() for i in range(len(keep))] + [
-                        pa.array(np.diff(begins)), pa.array(sums_between(own[0] > 0, begins)),
-                        pa.array(np.full(len(size), all_tokens)), pa.array(base), pa.array(score), bits],
+                    [table.column(i).combine_chunks() for i in range(len(keep))] + [
+                        pa.array(n_tokens), pa.array(n_known), pa.array(np.full(len(size), all_tokens)), pa.array(base),
+                        pa.array(score), bits],
                     keep + ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
-    learned = bundles.join(replies, "bundle").select("rows", "replies").mapInArrow(weigh, "sums binary")
-    lower = _lower(sum((np.frombuffer(row.sums).reshape(2, 3, LEVELS) for row in learned.toLocalIterator()),
-                       np.zeros((2, 3, LEVELS))))
     fields = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
-    return bundles.join(replies, "bundle").select("rows", "replies").mapInArrow(
+    return counted.mapInArrow(
         run, f"{fields}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 

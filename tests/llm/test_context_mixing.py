@@ -105,3 +105,23 @@ def test_weights_are_learned_from_every_text(spark, monkeypatch):
     context_mixing.score_texts(documents, "learn", ["doc_id"])
     # Every learned word and end weighs one at the last predictor.
     assert round(seen[-1][1, 2].sum()) == sum(len(text.split()) + 1 for _, text, learn in rows if learn)
+
+
+def test_partitions_are_not_run_one_by_one(spark):
+    # Made-up texts; more partitions must mean wider jobs, not more of them.
+    documents = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} end", True) for i in range(60)], "doc_id long, text string, learn boolean")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    before = {key: spark.conf.get(key) for key in settings}
+    jobs = []
+    try:
+        for partitions in ("3", "24"):
+            for key, value in (settings | {"spark.sql.shuffle.partitions": partitions}).items():
+                spark.conf.set(key, value)
+            spark.sparkContext.setJobGroup(f"scoring-{partitions}", "scoring")
+            context_mixing.score_texts(documents.repartition(12), "learn", ["doc_id"])
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"scoring-{partitions}")))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
