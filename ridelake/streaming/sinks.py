@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -81,6 +82,24 @@ def run_totals(spark: SparkSession) -> Iterator[RunTotals]:
         spark.streams.removeListener(totals)
 
 
+@contextmanager
+def step_partitions(spark: SparkSession, steps: int) -> Iterator[None]:
+    """Shuffle partitions for a query started in the ``with`` block that reads its input in ``steps`` micro-batches.
+
+    The session's number suits the whole input, but every micro-batch loads and
+    stores the state of each partition, however few rows it has. So a micro-batch
+    gets its share of the partitions, at least one for each core.
+    """
+    key = "spark.sql.shuffle.partitions"
+    whole = int(spark.conf.get(key))
+    share = max(spark.sparkContext.defaultParallelism, math.ceil(whole / steps))
+    spark.conf.set(key, str(min(whole, share)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, str(whole))
+
+
 def run_to_end(writer, available_now: bool = True, processing_time: str | None = None):
     """Start a stream writer and, for a run-once trigger, wait until it has drained its input."""
     if available_now:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from ridelake.sources.tables import read_table
 from ridelake.sources.messages import decode_messages
 from ridelake.streaming import jobs as j
-from ridelake.streaming.sinks import run_totals
+from ridelake.streaming.sinks import run_totals, step_partitions
 from ridelake.streaming.windows import session_counts, trip_events, window_counts
 from tests.compare import assert_same_rows
 
@@ -231,3 +231,16 @@ def test_epoch_millis_are_rounded_down(spark):
     times = spark.createDataFrame([("2024-01-01 00:00:00.001999",), ("1969-12-31 23:59:59.999500",), (None,)], "t string")
     found = [r[0] for r in times.select(to_epoch_millis(F.col("t").cast("timestamp_ntz"))).collect()]
     assert found == [1704067200001, -1, None]
+
+
+def test_micro_batches_get_their_share_of_the_partitions(spark):
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    try:
+        for whole, steps, share in [(10 * cores, 5, 2 * cores), (10 * cores, 100, cores), (10 * cores, 1, 10 * cores), (1, 5, 1)]:
+            spark.conf.set(key, str(whole))
+            with step_partitions(spark, steps):
+                assert int(spark.conf.get(key)) == share
+            assert int(spark.conf.get(key)) == whole
+    finally:
+        spark.conf.set(key, before)
