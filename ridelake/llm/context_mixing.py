@@ -35,6 +35,10 @@ CHUNK = 1 << 16
 PRIOR = 0.3
 # Distinct words that one task counts and learns from.
 WORDS_PER_TASK = 400_000
+# Words are taken together up to about this many bytes, as the more they are, the more spelling they share.
+SPELLED_BYTES = 1 << 20
+# Spelling events whose predictions are worked out at once.
+EVENTS = 1 << 13
 GATES, STEPS = 24, 33
 # Commonest words, whose spelling scores every task gets; bundles are sent those of their other words.
 COMMON_TOKENS = 1 << 18
@@ -62,32 +66,49 @@ def spell(texts: Texts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, cuts
 
 
-def _histories(symbols: np.ndarray, cuts: np.ndarray):
-    """For each context the hash of every symbol's history within its word."""
-    owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-    at = np.arange(len(symbols)) - cuts[owner]
-    history = np.zeros(len(symbols), dtype=np.uint64)
+def distinct_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some sorted values, and where each begins."""
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, dtype=np.int64)
+    return values[first], first
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, where one of each stands, and for every value which of the distinct ones it is."""
+    order = np.argsort(values)
+    distinct, first = distinct_sorted(values[order])
+    which = np.empty(len(values), dtype=np.int64)
+    which[order] = np.repeat(np.arange(len(distinct)), np.diff(first, append=len(values)))
+    return distinct, order[first], which
+
+
+def events_of(symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Every symbol (last 8 bits) after its history, the last six bytes within its word.
+
+    All predictions of a symbol follow from its event, so equal events are worked out once.
+    """
+    at = np.arange(len(symbols)) - np.repeat(cuts[:-1], np.diff(cuts))
+    marked = symbols.astype(np.uint64) + np.uint64(1)
+    events = symbols.astype(np.uint64)
     for order in range(1, 7):
-        earlier = np.zeros(len(symbols), dtype=np.uint64)
-        earlier[order:] = symbols[:-order] if len(symbols) > order else 0
-        history |= np.where(at >= order, earlier + np.uint64(1), np.uint64(0)) << np.uint64(9 * (order - 1))
-    for order, bits in CONTEXTS:
-        yield mix(history & np.uint64((1 << 9 * order) - 1)), bits
+        events[order:] |= np.where(at[order:] >= order, marked[:-order], np.uint64(0)) << np.uint64(9 * order - 1)
+    return events
 
 
-def slots(symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Slot of every (context, symbol and bit) in the one array that holds all tables."""
-    marked = symbols.astype(np.uint32) | np.uint32(256)
+def slots(events: np.ndarray) -> np.ndarray:
+    """Slot of every (context, event and bit) in the one array that holds all tables."""
+    marked = (events & np.uint64(255)).astype(np.uint32) | np.uint32(256)
     nodes = np.stack([marked >> np.uint32(8 - bit) for bit in range(8)], axis=1) * np.uint32(0x9E3779B1)
-    found = np.empty((len(CONTEXTS), len(symbols) * 8), dtype=np.int32)
-    for k, (context, bits) in enumerate(_histories(symbols, cuts)):
+    history = events >> np.uint64(8)
+    found = np.empty((len(CONTEXTS), len(events) * 8), dtype=np.int32)
+    for k, (order, bits) in enumerate(CONTEXTS):
+        context = mix(history & np.uint64((1 << 9 * order) - 1))
         mixed = (context.astype(np.uint32)[:, None] + nodes) * np.uint32(0x85EBCA6B)
         found[k] = ((mixed >> np.uint32(32 - bits)).astype(np.int32) + np.int32(BASES[k])).ravel()
     return found
 
 
-def bits_of(symbols: np.ndarray) -> np.ndarray:
-    return ((symbols[:, None] >> np.arange(7, -1, -1, dtype=np.uint8)) & 1).ravel()
+def bits_of(events: np.ndarray) -> np.ndarray:
+    return ((events.astype(np.uint8)[:, None] >> np.arange(7, -1, -1, dtype=np.uint8)) & 1).ravel()
 
 
 def look_up(counts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,15 +144,15 @@ class ContextModel:
 
     def word_scores(self, symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """log10 probability of every spelled word."""
-        found = np.zeros(len(cuts) - 1)
-        for first in range(0, len(cuts) - 1, 20_000):
-            last = min(first + 20_000, len(cuts) - 1)
-            part, own = symbols[cuts[first]:cuts[last]], cuts[first:last + 1] - cuts[first]
-            zeros, ones = look_up(self.counts, slots(part, own))
+        events, _, which = grouped(events_of(symbols, cuts))
+        found = np.empty(len(events))
+        for first in range(0, len(events), EVENTS):
+            part = events[first:first + EVENTS]
+            zeros, ones = look_up(self.counts, slots(part))
             gate = _gate(zeros, ones)
             chance = self._refine(mix_inputs(_stretch(zeros, ones), self.weights, gate), gate)
-            found[first:last] = sums_between(np.log10(np.where(bits_of(part) == 1, chance, 1 - chance)), own * 8)
-        return found
+            found[first:first + EVENTS] = np.log10(np.where(bits_of(part) == 1, chance, 1 - chance).reshape(-1, 8).prod(axis=1))
+        return sums_between(found[which], cuts)
 
     def _refine(self, mixed, gate):
         """Half the mixed probability, half what the refinement map has seen there."""
@@ -144,31 +165,45 @@ class ContextModel:
 
 def count_contexts(table: np.ndarray, symbols: np.ndarray, cuts: np.ndarray, times: np.ndarray) -> None:
     """Add the words to the table."""
-    actual = bits_of(symbols)
-    weigh = np.repeat(np.repeat(times, np.diff(cuts)), 8).astype(np.float32)
+    events, _, which = grouped(events_of(symbols, cuts))
+    weigh = np.bincount(which, np.repeat(times, np.diff(cuts)), len(events)).astype(np.float32)
     flat = table.reshape(-1)
-    for slot in slots(symbols, cuts):
-        np.add.at(flat, slot.astype(np.int64) * 2 + actual, weigh)
-
-
-def learn_mix(counts, weights, symbols, cuts, times, sums, rate):
-    """One online pass over some words. Each event is predicted from the counts without itself."""
-    zeros, ones = look_up(counts, slots(symbols, cuts))
-    actual = bits_of(symbols)
-    weigh = np.repeat(np.repeat(times, np.diff(cuts)), 8).astype(np.float32)
-    zeros = np.maximum(zeros - (actual == 0), 0)
-    ones = np.maximum(ones - (actual == 1), 0)
-    inputs, gate = _stretch(zeros, ones), _gate(zeros, ones)
-    for at in range(0, len(actual), 8192):
-        part = slice(at, at + 8192)
-        x, g, w = inputs[:, part], gate[part], weigh[part]
+    for first in range(0, len(events), EVENTS):
+        part = events[first:first + EVENTS]
+        actual, times_of = bits_of(part), np.repeat(weigh[first:first + EVENTS], 8)
+        for slot in slots(part):
+            np.add.at(flat, slot.astype(np.int64) * 2 + actual, times_of)
+
+
+def learning_inputs(counts: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, gate and actual value of the eight bits of every event, predicted from the counts without itself."""
+    inputs = np.empty((len(CONTEXTS), len(events), 8), dtype=np.float32)
+    gates, bits = np.empty((len(events), 8), dtype=np.uint8), bits_of(events).reshape(-1, 8)
+    for first in range(0, len(events), EVENTS):
+        part = slice(first, first + EVENTS)
+        zeros, ones = look_up(counts, slots(events[part]))
+        actual = bits[part].ravel()
+        zeros = np.maximum(zeros - (actual == 0), 0)
+        ones = np.maximum(ones - (actual == 1), 0)
+        inputs[:, part] = _stretch(zeros, ones).reshape(len(CONTEXTS), -1, 8)
+        gates[part] = _gate(zeros, ones).reshape(-1, 8)
+    return inputs, gates, bits
+
+
+def learn_mix(inputs, gates, bits, which, times, weights, sums, rate):
+    """One online pass over some symbols: ``which`` event each is, and its number."""
+    for at in range(0, len(which), 1024):
+        own = which[at:at + 1024]
+        x = inputs.take(own, axis=1).reshape(len(CONTEXTS), -1)
+        g, actual = gates.take(own, axis=0).ravel().astype(np.int64), bits.take(own, axis=0).ravel()
+        w = np.repeat(times[at:at + 1024], 8).astype(np.float32)
         mixed = mix_inputs(x, weights, g)
-        error = (actual[part] - 1 / (1 + np.exp(-mixed))) * w
+        error = (actual - 1 / (1 + np.exp(-mixed))) * w
         size = np.bincount(g, w, GATES) + w.mean() * 100
         for k in range(len(CONTEXTS)):
             weights[:, k] += rate * np.bincount(g, error * x[k], GATES) / size
         step = np.rint((mixed + 16) * (STEPS - 1) / 32).astype(np.int64)
-        sums += np.bincount((g * STEPS + step) * 2 + actual[part], w, sums.size).reshape(sums.shape)
+        sums += np.bincount((g * STEPS + step) * 2 + actual, w, sums.size).reshape(sums.shape)
 
 
 def word_counts(documents: DataFrame, learn: str) -> DataFrame:
@@ -178,7 +213,7 @@ def word_counts(documents: DataFrame, learn: str) -> DataFrame:
         symbols = np.concatenate([p[2] for p in parts])
         sizes = np.concatenate([np.diff(p[3]) for p in parts])
         starts = np.cumsum(sizes) - sizes
-        _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        _, first, inverse = grouped(keys)
         return (keys[first], np.bincount(inverse, counts).astype(np.int64),
                 *gather(symbols, starts[first], starts[first] + sizes[first]))
 
@@ -195,8 +230,7 @@ def word_counts(documents: DataFrame, learn: str) -> DataFrame:
         for batch in batches:
             learns = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             for start, end, texts in slices(batch.column(0)):
-                keys, first, inverse = np.unique(texts.hashes(*texts.words, lower=True), return_index=True,
-                                                 return_inverse=True)
+                keys, first, inverse = grouped(texts.hashes(*texts.words, lower=True))
                 learned = learns[start:end]
                 parts.append((keys, np.bincount(inverse, learned[texts.word_text], len(keys)), *spell(texts, first)))
                 texts_read += int(learned.sum())
@@ -216,12 +250,22 @@ def word_counts(documents: DataFrame, learn: str) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _spelled(batch: pa.RecordBatch):
-    """Symbols, cuts and numbers of a batch of stored words."""
-    column = batch.column(0)
-    cuts = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset:column.offset + len(column) + 1]
-    symbols = np.frombuffer(column.buffers()[2], dtype=np.uint8)[cuts[0]:cuts[-1]]
-    return symbols, cuts.astype(np.int64) - cuts[0], batch.column(1).to_numpy()
+def _spelled(batches):
+    """Symbols, cuts and numbers of stored words, many batches at a time, and where each batch begins."""
+    def opened():
+        column, times = pa.concat_batches(held).columns
+        cuts = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset:column.offset + len(column) + 1]
+        symbols = np.frombuffer(column.buffers()[2], dtype=np.uint8)[cuts[0]:cuts[-1]]
+        return symbols, cuts.astype(np.int64) - cuts[0], times.to_numpy(), np.cumsum([0] + [len(batch) for batch in held])
+
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= SPELLED_BYTES:
+            yield opened()
+            held = []
+    if held:
+        yield opened()
 
 
 def score_words(words: DataFrame, model: ContextModel) -> DataFrame:
@@ -229,8 +273,7 @@ def score_words(words: DataFrame, model: ContextModel) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for batch in filter(len, batches):
-            symbols, cuts, times = _spelled(batch)
+        for symbols, cuts, times, _ in _spelled(batches):
             tokens = Texts(symbols, cuts).hashes(cuts[:-1], cuts[1:] - 1, lower=True)
             tokens[np.diff(cuts) == 1] = END_HASH
             scores = shared.value.word_scores(symbols, cuts).astype(np.float32)
@@ -247,11 +290,8 @@ def fit(words: DataFrame) -> ContextModel:
     """
     def count(batches):
         table = np.zeros((BASES[-1], 2), dtype=np.float32)
-        for batch in filter(len, batches):
-            symbols, cuts, times = _spelled(batch)
-            for a in range(0, len(times), 20_000):
-                own = cuts[a:a + 20_001]
-                count_contexts(table, symbols[own[0]:own[-1]], own - own[0], times[a:a + 20_000])
+        for symbols, cuts, times, _ in _spelled(batches):
+            count_contexts(table, symbols, cuts, times)
         for at in range(0, len(table), CHUNK):
             if table[at:at + CHUNK].any():
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([table[at:at + CHUNK].tobytes()], pa.binary())],
@@ -273,14 +313,17 @@ def fit(words: DataFrame) -> ContextModel:
     def learn(batches):
         weights = np.full((GATES, len(CONTEXTS)), 0.3)
         sums, total, seen = np.zeros((GATES, STEPS, 2)), 0, 0
-        for batch in filter(len, batches):
-            symbols, cuts, times = _spelled(batch)
-            order = np.random.RandomState(5).permutation(len(times))
-            for a in range(0, len(times), 10_000):
-                chosen = order[a:a + 10_000]
-                part, own = gather(symbols, cuts[chosen], cuts[chosen + 1])
-                learn_mix(shared.value, weights, part, own, times[chosen], sums, 0.02 + 0.3 / (1 + seen / 50_000))
-                seen += len(chosen)
+        for symbols, cuts, times, begins in _spelled(batches):
+            events, _, which = grouped(events_of(symbols, cuts))
+            predicted = learning_inputs(shared.value, events)
+            for first, last in zip(begins[:-1], begins[1:]):
+                order = first + np.random.RandomState(5).permutation(last - first)
+                for a in range(0, len(order), 10_000):
+                    chosen = order[a:a + 10_000]
+                    part, own = gather(which, cuts[chosen], cuts[chosen + 1])
+                    learn_mix(*predicted, part, np.repeat(times[chosen], np.diff(own)), weights, sums,
+                              0.02 + 0.3 / (1 + seen / 50_000))
+                    seen += len(chosen)
             total += int(times.sum())
         yield pa.RecordBatch.from_arrays([pa.array([float(total)]), pa.array([weights.tobytes()], pa.binary()),
                                           pa.array([sums.tobytes()], pa.binary())], ["n", "weights", "sums"])
@@ -299,13 +342,20 @@ def fit(words: DataFrame) -> ContextModel:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane, compressed."""
-    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    """Whole numbers byte plane by byte plane, compressed, after how many planes the largest one needs."""
+    rows = values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
+    planes = np.empty((max(1, (int(values.max(initial=0)).bit_length() + 7) // 8), len(values)), dtype=np.uint8)
+    for k, plane in enumerate(planes):
+        plane[:] = rows[:, k]
+    return bytes([len(planes)]) + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(pa.decompress(memoryview(packed)[1:], packed[0] * size, codec="zstd"), dtype=np.uint8)
+    rows = np.zeros((size, 8), dtype=np.uint8)
+    for k, plane in enumerate(planes.reshape(packed[0], size)):
+        rows[:, k] = plane
+    return rows.view("<u8").ravel()
 
 
 def unpack_scores(packed: bytes, size: int) -> np.ndarray:
@@ -357,12 +407,6 @@ def keys_of(tokens: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
     return keys >> np.uint64(64 - KEY_BITS)
 
 
-def distinct_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of some sorted values, and where each begins."""
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, dtype=np.int64)
-    return values[first], first
-
-
 def places_in(distinct: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key stands in the sorted distinct keys. Keys are spread evenly, so it is near where its first bits begin."""
     bits = len(distinct).bit_length()
@@ -378,9 +422,10 @@ def places_in(distinct: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _opened(rows: bytes):
-    """The rows of a bundle, and its slices of texts with their tokens and where texts begin."""
+    """The rows of a bundle, and of its slices of texts the sizes, the tokens and where texts begin."""
     table = pa.ipc.open_stream(rows).read_all().combine_chunks()
-    return table, [(first, last, texts, *tokens_of(texts)) for first, last, texts in slices(table.column("__text"))]
+    # The texts themselves are let go: what they keep for hashing takes many times their size.
+    return table, [(first, last, np.diff(texts.ends), *tokens_of(texts)) for first, last, texts in slices(table.column("__text"))]
 
 
 ASKED = "bundle long, bucket long, size long, keys binary, times binary, scores binary"
@@ -446,8 +491,7 @@ def key_counts(bundles: DataFrame, orders: tuple[int, ...], buckets_log2: int, s
         sizes = asked.column("size").to_pylist()
         keys = np.concatenate([np.cumsum(unpack(k.as_py(), n)) for k, n in zip(asked.column("keys"), sizes)])
         times = np.concatenate([unpack(t.as_py(), n) for t, n in zip(asked.column("times"), sizes)])
-        distinct, _ = distinct_sorted(np.sort(keys))
-        place = places_in(distinct, keys)
+        distinct, _, place = grouped(keys)
         cuts = np.cumsum(sizes)[:-1]
         totals = np.split(np.bincount(place, times).astype(np.uint64)[place], cuts)
         scores, places = np.zeros(len(distinct), dtype=np.float32), np.split(place, cuts)
@@ -469,18 +513,17 @@ def key_counts(bundles: DataFrame, orders: tuple[int, ...], buckets_log2: int, s
 
 def _level(times: np.ndarray) -> np.ndarray:
     """Which weight to use after a context seen so many times; 0 if never."""
-    return np.minimum(np.ceil(np.log2(times + 1)), LEVELS - 1).astype(np.int64)
+    return np.minimum(np.frexp(times)[1], LEVELS - 1).astype(np.int64)
 
 
-def mix_words(shares: np.ndarray, levels: np.ndarray, lower: np.ndarray, spelled: np.ndarray) -> list[np.ndarray]:
+def mix_words(shares: np.ndarray, left: list[np.ndarray], spelled: np.ndarray) -> list[np.ndarray]:
     """Probabilities by spelling alone, then with words, pairs and triples.
 
-    ``lower[k, level]`` is the weight that predictor k leaves to those before it.
+    ``left[k]`` is the weight that predictor k leaves to those before it.
     """
     found = [spelled]
     for k in range(3):
-        left = lower[k][levels[k]]
-        found.append((1 - left) * shares[k] + left * found[-1])
+        found.append((1 - left[k]) * shares[k] + left[k] * found[-1])
     return found
 
 
@@ -496,10 +539,11 @@ def learn_levels(times: np.ndarray, contexts: np.ndarray, spelled: np.ndarray, l
         lower = np.full((3, LEVELS), 0.5)
         lower[:, 0] = 1
     for _ in range(steps):
-        found, reached, sums = mix_words(shares, levels, lower, spelled), np.ones(len(spelled)), np.zeros((2, 3, LEVELS))
+        left = [lower[k].take(levels[k]) for k in range(3)]
+        found, reached, sums = mix_words(shares, left, spelled), np.ones(len(spelled)), np.zeros((2, 3, LEVELS))
         for k in (2, 1, 0):
             sums[1, k] = np.bincount(levels[k], reached, LEVELS)
-            reached = reached * lower[k][levels[k]] * found[k] / found[k + 1]
+            reached = reached * left[k] * found[k] / found[k + 1]
             sums[0, k] = np.bincount(levels[k], reached, LEVELS)
         lower = _lower(sums)
     return sums
@@ -559,33 +603,34 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str]) -> DataFrame:
             for rows, replies in zip(batch.column(0), batch.column(1)):
                 table, parts = _opened(rows.as_py())
                 replies = replies.as_py()
-                own = []
+                own = np.empty((3, sum(len(tokens) for _, _, _, tokens, _ in parts)))
                 for order in range(3):
                     keys = np.concatenate([keys_of(tokens, begins, order) for _, _, _, tokens, begins in parts])
                     distinct, _ = distinct_sorted(np.sort(keys))
                     place = places_in(distinct, keys)
                     times = np.concatenate([unpack(r["times"], r["size"]) for r in replies if r["order"] == order])
-                    own.append(times[place].astype(float))
+                    own[order] = times[place]
                     if order == 0:
                         words_of, word_times = place, times
                         scores = np.concatenate([unpack_scores(r["scores"], r["size"]) for r in replies if r["order"] == 0])
                         often = np.flatnonzero(scores == 0)
                         scores[often] = common.value[1][np.searchsorted(common.value[0], distinct[often])]
-                own, spelled = np.stack(own), scores[words_of].astype(float)
+                # Worked out for each distinct word, not for each token.
+                spelled = 10 ** np.maximum(scores.astype(float), -280)
+                base = np.log10((word_times + 1) / (all_tokens + vocabulary + 1))
                 sums, done, measured = np.zeros_like(total), 0, []
-                for first, last, texts, _, begins in parts:
+                for first, last, size, _, begins in parts:
                     part = slice(done, done + begins[-1])
                     done += begins[-1]
                     chosen = np.repeat(table.column("__learn").to_numpy()[first:last], np.diff(begins))
                     if chosen.any():
                         contexts = contexts_of(own[:, part], begins)
                         found = learn_levels(own[:, part][:, chosen], contexts[:, chosen],
-                                             10 ** np.maximum(spelled[part][chosen], -280), _lower(total) if total.any() else None)
+                                             spelled[words_of[part][chosen]], _lower(total) if total.any() else None)
                         total += found
                         sums += found
-                    base = np.log10((own[0, part] + 1) / (all_tokens + vocabulary + 1))
-                    measured.append((np.diff(begins), sums_between(own[0, part] > 0, begins), sums_between(base, begins),
-                                     np.diff(texts.ends)))
+                    measured.append((np.diff(begins), sums_between(own[0, part] > 0, begins),
+                                     sums_between(base[words_of[part]], begins), size))
                 kept = pa.table([table.column(i) for i in range(len(keep))] + [np.concatenate(x) for x in zip(*measured)],
                                 [*keep, "n_tokens", "n_known", "base_score", "size"])
                 sink = pa.BufferOutputStream()
@@ -613,12 +658,11 @@ def score_texts(documents: DataFrame, learn: str, keep: list[str]) -> DataFrame:
                 own = np.stack([unpack(word_times, n_words)[place], unpack(pairs, begins[-1]), unpack(triples, begins[-1])]).astype(float)
                 spelled = unpack_scores(scores, n_words).astype(float)[place]
                 contexts = contexts_of(own, begins)
-                levels = _level(contexts)
-                counted_share = mix_words(own / np.maximum(contexts, 1), levels, lower, np.zeros(len(spelled)))[-1]
-                left = lower[0][levels[0]] * lower[1][levels[1]] * lower[2][levels[2]]
+                left = [lower[k].take(levels) for k, levels in enumerate(_level(contexts))]
+                counted_share = mix_words(own / np.maximum(contexts, 1), left, np.zeros(len(spelled)))[-1]
                 # In logarithms, as the spelling of a very long word is less likely than the smallest number.
                 with np.errstate(divide="ignore"):
-                    chance = np.logaddexp(np.log(counted_share), np.log(left) + spelled * np.log(10))
+                    chance = np.logaddexp(np.log(counted_share), np.log(left[0] * left[1] * left[2]) + spelled * np.log(10))
                 score = sums_between(chance / np.log(10), begins)
                 bits = pa.array(-score * np.log2(10) / np.maximum(size, 1), mask=size == 0)
                 yield pa.RecordBatch.from_arrays(

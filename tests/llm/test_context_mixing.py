@@ -59,6 +59,31 @@ def test_probabilities_of_all_symbols_add_up_to_one():
         assert abs((10 ** (scores[:256] - before)).sum() - 1) < 1e-3
 
 
+def test_shared_spelling_is_worked_out_once(monkeypatch):
+    # Made-up words: a few beginnings, each with many endings; every bit has a count of its own.
+    words = [f"{start}{end:03d} ".encode() for start in ("bridge", "harbour", "station") for end in range(1000)]
+    cuts = np.concatenate([[0], np.cumsum([len(w) for w in words])])
+    symbols = np.frombuffer(b"".join(words), dtype=np.uint8)
+    rng = np.random.RandomState(2)
+    model = context_mixing.ContextModel(rng.randint(0, 9, (context_mixing.BASES[-1], 2)).astype(np.float32),
+                                        rng.rand(context_mixing.GATES, len(context_mixing.CONTEXTS)),
+                                        rng.rand(context_mixing.GATES, context_mixing.STEPS))
+    alone = [model.word_scores(np.frombuffer(w, dtype=np.uint8), np.array([0, len(w)]))[0] for w in words[::500]]
+    bits, look_up = [], context_mixing.look_up
+    monkeypatch.setattr(context_mixing, "look_up", lambda counts, found: bits.append(found.shape[1]) or look_up(counts, found))
+    assert np.allclose(model.word_scores(symbols, cuts)[::500], alone)
+    assert sum(bits) < 0.3 * 8 * len(symbols)
+
+
+def test_large_counts_keep_small_additions():
+    # From 2**24 on, a 32-bit float no longer grows by ones that are added one after the other.
+    symbols, cuts = np.frombuffer(b"a " * 9, dtype=np.uint8), np.arange(0, 20, 2)
+    table = np.zeros((context_mixing.BASES[-1], 2), dtype=np.float32)
+    context_mixing.count_contexts(table, symbols, cuts, np.array([1 << 24] + [1] * 8))
+    # Both symbols begin with a 0.
+    assert table.max() == 2 * ((1 << 24) + 8)
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, learn boolean")
     row = context_mixing.score_texts(frame, "learn", ["doc_id"]).first()
